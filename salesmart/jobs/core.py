@@ -42,8 +42,8 @@ def silver_orders_rejects(spark: SparkSession, root: str) -> DataFrame:
     return silver.silver_orders_rejects(Inputs(spark, root).landed("orders"))
 
 
-# The load time the recovery job rebuilds to by default.
-AS_OF_LOAD = "2024-06-30 23:59:59"
+# The load time (UTC) the recovery job rebuilds to by default.
+AS_OF_LOAD = "2024-06-30 23:59:59Z"
 
 
 def silver_orders_as_of(spark: SparkSession, root: str, as_of_load: str = AS_OF_LOAD) -> DataFrame:
