@@ -1,0 +1,41 @@
+"""Type-2 histories against their DuckDB reference queries, and their laws."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from salesmart.jobs import core, history
+from salesmart.operators import history_sql as s
+from tests.oracle import assert_same, duck
+
+CASES = {
+    "customer_history": (history.customer_history, s.CUSTOMER_HISTORY_SQL),
+    "product_price_history": (history.product_price_history, s.PRODUCT_PRICE_HISTORY_SQL),
+    "order_status_history": (history.order_status_history, s.ORDER_STATUS_HISTORY_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference(spark, data_dir, folder, name):
+    job, sql = CASES[name]
+    root = f"{data_dir}/{folder}"
+    assert_same(job(spark, root), duck(root), sql)
+
+
+def test_current_customer_rows_equal_silver(spark, data_dir):
+    root = f"{data_dir}/odd"
+    cur = history.customer_history(spark, root).where("is_current").drop(
+        "valid_from", "valid_to", "is_current"
+    )
+    silver = core.silver_customers(spark, root).select(*cur.columns)
+    assert cur.exceptAll(silver).count() == 0 and silver.exceptAll(cur).count() == 0
+    assert cur.groupBy("customer_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_last_status_equals_silver(spark, data_dir):
+    root = f"{data_dir}/odd"
+    last = history.order_status_history(spark, root).where("status_to IS NULL").select(
+        "order_id", "status"
+    )
+    silver = core.silver_orders(spark, root).select("order_id", "status")
+    assert last.exceptAll(silver).count() == 0 and silver.exceptAll(last).count() == 0
