@@ -156,3 +156,9 @@ def orphan_order_lines(spark: SparkSession, root: str) -> DataFrame:
 def order_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return rc.order_line_reconciliation(inp.orders, inp.items, inp.products)
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from salesmart.operators.identity import customer_identity_clusters as clusters
+
+    return clusters(Inputs(spark, root).customers)
