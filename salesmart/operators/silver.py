@@ -176,7 +176,12 @@ def silver_order_items(bronze: DataFrame, run_ts=None) -> DataFrame:
     so repeats within that file are all kept; quantity is an int for
     sign-and-digits text, else NULL."""
     valid = require_fields(bronze, ORDER_ITEM_REQUIRED)
-    kept = rows_of_newest_file(valid, "order_id")
+    load_order = ("_ingestion_timestamp", "_source_file")
+    if "_load" in bronze.columns:
+        # A history that records separate loads: a file loaded twice counts
+        # once, through its latest load.
+        load_order += ("_load",)
+    kept = rows_of_newest_file(valid, "order_id", load_order)
     return kept.select(
         "order_id",
         "product_id",

@@ -59,6 +59,13 @@ def schema_accepts(differences: Sequence[tuple]) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when ``path`` holds a readable table (checked on the file system
+    the path names, without planning a read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
     try:
         spark.read.format(fmt).load(path).schema
         return True
@@ -73,7 +80,9 @@ def _counted_write(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+def append_table(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> int:
     """Append a batch to a history table, keeping all stored rows; refuse
     (write nothing) when the batch adds or changes a column. Returns rows
     appended."""
@@ -83,7 +92,14 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
         diffs = compare_schemas(stored, df.schema)
         if not schema_accepts(diffs):
             raise SchemaMismatch([d for d in diffs if d[3] != "same"])
-    return _counted_write(df, lambda d: d.write.format(fmt).mode("append").save(path))
+
+    def write(d):
+        w = d.write.format(fmt).mode("append")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.save(path)
+
+    return _counted_write(df, write)
 
 
 def overwrite_table(
