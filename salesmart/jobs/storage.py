@@ -65,3 +65,27 @@ def read_monthly_revenue_for_year(spark: SparkSession, wh: Warehouse, year: str)
     so the filter prunes every other year's folders before any file is
     opened; year and month stay text."""
     return wh.read(spark, "gold", "monthly_revenue").where(F.col("order_year") == F.lit(year))
+
+
+def silver_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The stored silver orders after merging every landing day in order."""
+    from salesmart.plans.incremental import replay_daily_merges
+
+    inp = Inputs(spark, root)
+    final, _, _ = replay_daily_merges(
+        inp.bronze("orders"), as_of=inp.as_of("orders"), run_ts=inp.run_ts("orders")
+    )
+    return final
+
+
+def gold_monthly_revenue_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The order-grain monthly table kept current by daily refreshes of the
+    months each day's merged orders touched."""
+    from salesmart.operators.marts import monthly_revenue_order_grain
+    from salesmart.plans.incremental import replay_daily_merges
+
+    inp = Inputs(spark, root)
+    final, _, _ = replay_daily_merges(
+        inp.bronze("orders"), as_of=inp.as_of("orders"), run_ts=inp.run_ts("orders")
+    )
+    return monthly_revenue_order_grain(final, run_ts=inp.run_ts("orders"))
