@@ -162,3 +162,9 @@ SELECT {exact_sum('total_revenue')} AS total_revenue_all_time,
   {mean('avg_order_value')} AS overall_avg_order_value,
   max(max_order_value) AS highest_single_order
 FROM ({GOLD_MONTHLY_REVENUE_SQL})"""
+
+STREAM_MONTHLY_REVENUE_SQL = f"""
+SELECT order_year, order_month, total_revenue, total_orders, unique_customers, avg_order_value,
+  max_order_value
+FROM ({GOLD_MONTHLY_REVENUE_ORDER_GRAIN_SQL})
+ORDER BY order_year NULLS FIRST, order_month NULLS FIRST"""

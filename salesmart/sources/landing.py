@@ -14,6 +14,12 @@ from pyspark.sql.types import StructType
 from salesmart.schemas import FEEDS, FILE_SCHEMAS
 
 
+# CSV reading that keeps NULL and empty text apart: an unquoted empty field
+# is NULL, a quoted "" is empty text. Spark treats both as NULL unless the
+# NULL marker is something that never occurs in the data.
+CSV_TEXT_OPTIONS = {"header": "true", "nullValue": "\u0000", "emptyValue": ""}
+
+
 def _with_file_columns(df: DataFrame) -> DataFrame:
     # The hidden _metadata column names the file each row was read from and
     # when that file was last written, which is when it landed.
@@ -31,7 +37,7 @@ def read_landed_csv(
     """Headed CSV files under ``schema``; no inference, so text such as
     '007' or '+91 98' keeps every character. Quoted empty text stays empty,
     an empty unquoted field is NULL."""
-    reader = spark.read.schema(schema).option("header", True).option("emptyValue", "")
+    reader = spark.read.schema(schema).options(**CSV_TEXT_OPTIONS)
     for k, v in options.items():
         reader = reader.option(k, v)
     return _with_file_columns(reader.csv(path))
