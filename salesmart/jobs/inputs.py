@@ -4,10 +4,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.functions import utc_date
 from salesmart.operators import silver as sv
-from salesmart.sources.landing import bronze_from_landing, latest_landing, read_landing_table
+from salesmart.sources.landing import bronze_from_landing, read_landing_table
 
 FEED_TABLES = {
     "orders": "raw_orders",
@@ -31,9 +32,27 @@ class Inputs:
     def bronze(self, feed: str) -> DataFrame:
         return bronze_from_landing(self.landed(feed), feed)
 
+    @cached_property
+    def _latest_landings(self) -> dict[str, int | None]:
+        """Latest landing time of every feed, in microseconds since the
+        epoch: one small job, four values brought back."""
+        parts = [
+            self.landed(f).agg(F.max(F.unix_micros(F.col("landed_at").cast("timestamp"))).alias("m"))
+            .select(F.lit(f).alias("feed"), "m")
+            for f in FEED_TABLES
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return {r.feed: r.m for r in union.collect()}
+
     def run_ts(self, *feeds: str) -> Column:
         """The logical run time: the latest landing of the given feeds."""
-        return latest_landing(*[self.landed(f) for f in (feeds or tuple(FEED_TABLES))])
+        known = [self._latest_landings[f] for f in (feeds or tuple(FEED_TABLES))]
+        known = [m for m in known if m is not None]
+        if not known:
+            return F.lit(None).cast("timestamp")
+        return F.timestamp_micros(F.lit(max(known)))
 
     def as_of(self, *feeds: str) -> Column:
         return utc_date(self.run_ts(*feeds))

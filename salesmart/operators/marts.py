@@ -90,7 +90,16 @@ def _monthly(df: DataFrame, run_ts) -> DataFrame:
             F.max("total_amount").alias("max_order_value"),
         )
         .withColumn("_gold_timestamp", as_timestamp_col(run_ts))
-        .orderBy(F.asc_nulls_first("order_year"), F.asc_nulls_first("order_month"))
+        .transform(sort_months)
+    )
+
+
+def sort_months(df: DataFrame) -> DataFrame:
+    """Sort a table with one row per month by year then month, NULL first.
+    Its size is bounded by the calendar, so one partition holds it; this
+    avoids the sampling pass a range-partitioned sort would run."""
+    return df.repartition(1).sortWithinPartitions(
+        F.asc_nulls_first("order_year"), F.asc_nulls_first("order_month")
     )
 
 
