@@ -36,14 +36,12 @@ def rows_of_newest_file(
 ) -> DataFrame:
     """Every row of each key that came in the key's newest file.
 
-    The newest file per key is found by an aggregate (partial, map-side), then
-    joined back on the key. A key holding a large share of the rows does not
-    end up in a single task: the join side is split by adaptive skew-join
-    handling, which a window over the key could not do.
+    Rows are first reduced to one per (key, file) with a hash aggregate, so
+    the window that picks the newest file sees one row per delivery of a
+    key, however many rows a delivery holds. The winners are equi-joined
+    back on (key, file); a key with a large share of the rows is split
+    across tasks by adaptive skew-join handling.
     """
-    newest = df.groupBy(key).agg(F.max(F.struct(*load_order)).alias("_newest"))
-    return (
-        df.join(newest, key)
-        .where(F.struct(*load_order) == F.col("_newest"))
-        .drop("_newest")
-    )
+    deliveries = df.select(key, *load_order).distinct()
+    newest = latest_per_key(deliveries, key, [F.desc(c) for c in load_order])
+    return df.join(newest, [key, *load_order])
