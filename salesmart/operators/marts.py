@@ -103,10 +103,18 @@ def sort_months(df: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue(items: DataFrame, orders: DataFrame, run_ts=None) -> DataFrame:
-    """Monthly revenue over order lines: each line carries its order's
-    amount, so an order with n lines counts n times and one without lines not
-    at all. Lines without an order or a valid date form the NULL month."""
+def monthly_revenue(
+    items: DataFrame, orders: DataFrame, run_ts=None, grain: str = "line"
+) -> DataFrame:
+    """Monthly revenue. At ``grain='line'`` each line carries its order's
+    amount, so an order with n lines counts n times and one without lines
+    not at all, as the historical dashboards count; lines without an order
+    or a valid date form the NULL month. ``grain='order'`` counts each order
+    once and is the one to report."""
+    if grain == "order":
+        return monthly_revenue_order_grain(orders, run_ts)
+    if grain != "line":
+        raise ValueError(f"grain must be 'line' or 'order', not {grain!r}")
     return _monthly(lines_with_orders(items, orders), run_ts)
 
 
@@ -186,10 +194,16 @@ def customer_clv(
     segments: Sequence[float] = CLV_SEGMENT_BOUNDS,
     labels: Sequence[str] = CLV_SEGMENT_LABELS,
     run_ts=None,
+    grain: str = "line",
 ) -> DataFrame:
-    """Customer lifetime value over order lines, as historically defined:
-    an order with n lines counts n times; lines without an order form the
-    NULL customer. Customers without lines are absent."""
+    """Customer lifetime value, historical rather than predicted. At
+    ``grain='line'`` an order with n lines counts n times, lines without an
+    order form the NULL customer and customers without lines are absent;
+    ``grain='order'`` counts each order once, lines or not."""
+    if grain == "order":
+        return customer_clv_order_grain(orders, customers, segments, labels, run_ts)
+    if grain != "line":
+        raise ValueError(f"grain must be 'line' or 'order', not {grain!r}")
     return _clv(lines_with_orders(items, orders), customers, segments, labels, run_ts)
 
 

@@ -192,14 +192,19 @@ def silver_order_items(bronze: DataFrame, run_ts=None) -> DataFrame:
     )
 
 
+def bronze_as_of(bronze: DataFrame, as_of_load) -> DataFrame:
+    """The bronze history as it stood at a past load time (inclusive): a
+    plain filter on the load time, which reaches the scan."""
+    return bronze.where(F.col("_ingestion_timestamp") <= as_timestamp_col(as_of_load))
+
+
 def silver_orders_as_of(
     bronze: DataFrame, as_of_load, as_of=None, high_value: float = HIGH_VALUE_AMOUNT, run_ts=None
 ) -> DataFrame:
     """Clean orders as they stood at a past load time: the bronze history cut
     at ``as_of_load`` (inclusive), then rebuilt exactly as ``silver_orders``.
     The cut is a plain filter on the load time, so it reaches the scan."""
-    cut = bronze.where(F.col("_ingestion_timestamp") <= as_timestamp_col(as_of_load))
-    return silver_orders(cut, as_of, high_value, run_ts)
+    return silver_orders(bronze_as_of(bronze, as_of_load), as_of, high_value, run_ts)
 
 
 def silver_orders_rejects(landed: DataFrame) -> DataFrame:

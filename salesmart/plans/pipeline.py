@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import marts, silver, views
 from salesmart.plans.warehouse import Warehouse
-from salesmart.schemas import GOLD_TABLES
-from salesmart.sources.landing import bronze_from_landing
+from pyspark.sql.types import StructType
+
+from salesmart.schemas import FILE_SCHEMAS, GOLD_TABLES
+from salesmart.sources.landing import bronze_from_landing, read_landed_csv, read_landed_json
 from salesmart.sources.layout import cluster_table, compact_table
 from salesmart.sources.tables import append_table, overwrite_table
 
@@ -30,6 +32,30 @@ def load_tag() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
 
 
+def bronze_ingest(
+    spark: SparkSession,
+    src: str,
+    fmt: str,
+    name: str,
+    dest: str,
+    schema: StructType | None = None,
+    multiline: bool = True,
+) -> int:
+    """Load landed files of one feed (``fmt`` 'csv' or 'json') unchanged
+    into its bronze history at ``dest``, with audit columns, and return the
+    rows appended. Files are read under the feed's declared all-text schema
+    unless another is given; a batch whose columns differ from the stored
+    table is refused before anything is written."""
+    schema = schema or FILE_SCHEMAS[name]
+    if fmt == "csv":
+        landed = read_landed_csv(spark, src, schema)
+    elif fmt == "json":
+        landed = read_landed_json(spark, src, schema, multiline=multiline)
+    else:
+        raise ValueError(f"unsupported landing format: {fmt}")
+    return append_table(bronze_from_landing(landed, name), dest)
+
+
 def ingest_bronze(landed: Mapping[str, DataFrame], wh: Warehouse) -> dict[str, int]:
     """Append each feed's landed rows to its bronze history; returns the
     stored row count of each bronze table.

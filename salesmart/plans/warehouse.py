@@ -5,7 +5,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.schemas import GOLD_TABLES
+from pyspark.sql import types as T
+
+from salesmart.schemas import GOLD_TABLES, bronze_schema
 from salesmart.sources.tables import read_table
 
 
@@ -30,6 +32,14 @@ class Warehouse:
         self.current[(layer, name)] = path
 
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
+        """Read a stored table. Bronze and gold are read under their declared
+        schemas, so an append that lacked a column reads back as NULL there
+        and text partition values stay text."""
         if layer == "gold":
             return read_table(spark, self.path(layer, name), GOLD_TABLES[name][0])
+        if layer == "bronze":
+            schema = T.StructType(
+                list(bronze_schema(name).fields) + [T.StructField("_load", T.StringType())]
+            )
+            return read_table(spark, self.path(layer, name), schema)
         return read_table(spark, self.path(layer, name))

@@ -2,7 +2,6 @@
 
 from salesmart.sources.landing import (
     bronze_from_landing,
-    latest_landing,
     read_landed_csv,
     read_landed_json,
     read_landing_table,
@@ -20,7 +19,6 @@ __all__ = [
     "SchemaMismatch",
     "append_table",
     "bronze_from_landing",
-    "latest_landing",
     "compare_schemas",
     "overwrite_table",
     "read_landed_csv",

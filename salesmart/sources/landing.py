@@ -7,11 +7,11 @@ under a declared schema, or from a landing table that already carries both
 columns. ``bronze_from_landing`` turns either form into bronze rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.schemas import FEEDS, FILE_SCHEMAS
+from salesmart.schemas import FILE_SCHEMAS
 
 
 # CSV reading that keeps NULL and empty text apart: an unquoted empty field
@@ -63,10 +63,8 @@ def bronze_from_landing(landed: DataFrame, source_name: str) -> DataFrame:
     """Bronze rows of a feed: the payload unchanged (NULL stays NULL, empty
     text stays empty, exact repeats kept) plus ``_ingestion_timestamp`` (when
     the file landed), ``_source_file`` and ``_source_name``."""
-    _, payload = FEEDS[source_name]
     schema = FILE_SCHEMAS[source_name]
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    assert [f.name for f in schema.fields] == list(payload)
     return landed.select(
         *cols,
         F.col("landed_at").cast("timestamp").alias("_ingestion_timestamp"),
@@ -74,10 +72,3 @@ def bronze_from_landing(landed: DataFrame, source_name: str) -> DataFrame:
         F.lit(source_name).alias("_source_name"),
     )
 
-
-def latest_landing(*landed: DataFrame) -> Column:
-    """The latest ``landed_at`` over one or more landing tables, as a scalar
-    subquery evaluated once. Jobs replaying landed data use it as their
-    logical run time, so a rerun over the same files stamps the same time."""
-    maxima = [df.agg(F.max("landed_at").cast("timestamp")).scalar() for df in landed]
-    return maxima[0] if len(maxima) == 1 else F.greatest(*maxima)
