@@ -162,3 +162,12 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     from salesmart.operators.identity import customer_identity_clusters as clusters
 
     return clusters(Inputs(spark, root).customers)
+
+
+def customer_segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    return cu.customer_segment_migration(Inputs(spark, root).orders)
+
+
+def returns_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    inp = Inputs(spark, root)
+    return pr.returns_rate_by_product(inp.items, inp.orders)

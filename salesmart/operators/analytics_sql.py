@@ -307,3 +307,34 @@ SELECT o.order_id, o.total_amount, CAST(l.lt AS DOUBLE) AS line_total, l.lines,
        WHEN abs(CAST(o.total_amount AS DECIMAL(18,2)) - l.lt) <= 0.01 THEN 'match'
        ELSE 'mismatch' END AS verdict
 FROM silver_orders o JOIN l USING (order_id)"""
+
+CUSTOMER_SEGMENT_MIGRATION_SQL = f"""
+WITH {SILVER_CTES},
+y AS (
+  SELECT customer_id, CAST(year(order_date) AS INTEGER) AS year,
+    sum(CAST(total_amount AS DECIMAL(18,2))) AS value
+  FROM {DATED} d GROUP BY ALL
+), s AS (
+  SELECT customer_id, year,
+    CASE WHEN value >= 10000 THEN 'PLATINUM' WHEN value >= 5000 THEN 'GOLD'
+         WHEN value >= 1000 THEN 'SILVER' ELSE 'BRONZE' END AS segment
+  FROM y
+), b AS (SELECT min(year) AS lo, max(year) AS hi FROM s),
+p AS (
+  SELECT coalesce(a.year, n.year - 1) AS from_year, coalesce(a.segment, 'NONE') AS from_segment,
+    coalesce(n.segment, 'NONE') AS to_segment
+  FROM s a FULL JOIN s n ON n.customer_id = a.customer_id AND n.year = a.year + 1
+)
+SELECT from_year, from_year + 1 AS to_year, from_segment, to_segment, count(*) AS customers
+FROM p, b WHERE from_year >= lo AND from_year < hi GROUP BY ALL"""
+
+RETURNS_RATE_BY_PRODUCT_SQL = f"""
+WITH {SILVER_CTES},
+l AS (SELECT i.product_id, i.quantity, o.status FROM silver_order_items i JOIN silver_orders o USING (order_id)),
+g AS (
+  SELECT product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+    CAST(coalesce(sum(CASE WHEN status = 'RETURNED' THEN quantity END), 0) AS BIGINT) AS returned_units,
+    CAST(coalesce(sum(CASE WHEN status = 'CANCELLED' THEN quantity END), 0) AS BIGINT) AS cancelled_units
+  FROM l GROUP BY product_id
+)
+SELECT *, CASE WHEN units <> 0 THEN (returned_units + cancelled_units) / units END AS return_rate FROM g"""

@@ -207,3 +207,41 @@ def customer_revenue_concentration(clv: DataFrame, shares=(0.01, 0.10)) -> DataF
         share_col(pos.agg(tops[0]).scalar()).alias("top_1pct_share"),
         share_col(pos.agg(tops[1]).scalar()).alias("top_10pct_share"),
     )
+
+
+def customer_segment_migration(
+    orders: DataFrame,
+    segments=None,
+    labels=None,
+    absent: str = "NONE",
+) -> DataFrame:
+    """How customers move between value segments from one calendar year to
+    the next. A customer's segment in a year comes from the year's order
+    value (each dated order once, every status); a customer without orders
+    in a year is ``absent``. One row per (from_year, to_year, from_segment,
+    to_segment) with the number of customers, for every customer ordering in
+    either year. Orders are reduced to one row per customer and year before
+    the years are paired."""
+    from salesmart.functions import at_least_tiers
+    from salesmart.functions.tiers import CLV_SEGMENT_BOUNDS, CLV_SEGMENT_LABELS
+
+    segments = segments or CLV_SEGMENT_BOUNDS
+    labels = labels or CLV_SEGMENT_LABELS
+    yearly = dated(orders).groupBy("customer_id", F.year("order_date").alias("year")).agg(
+        F.sum(F.col("total_amount").cast(CENTS)).alias("value")
+    ).withColumn("segment", at_least_tiers("value", segments, labels))
+    this = yearly.select("customer_id", F.col("year").alias("from_year"), F.col("segment").alias("from_segment"))
+    nxt = yearly.select(
+        "customer_id", (F.col("year") - 1).alias("from_year"), F.col("segment").alias("to_segment")
+    )
+    span = yearly.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    paired = this.join(nxt, ["customer_id", "from_year"], "full").where(
+        (F.col("from_year") >= lo) & (F.col("from_year") < hi)
+    )
+    return paired.groupBy(
+        "from_year",
+        (F.col("from_year") + 1).alias("to_year"),
+        F.coalesce("from_segment", F.lit(absent)).alias("from_segment"),
+        F.coalesce("to_segment", F.lit(absent)).alias("to_segment"),
+    ).agg(F.count(F.lit(1)).alias("customers"))

@@ -162,3 +162,29 @@ def price_tier_summary(items: DataFrame, products: DataFrame) -> DataFrame:
         sum_of_products("quantity", "price").alias("line_revenue"),
         F.count_distinct("order_id").alias("orders"),
     )
+
+
+RETURNED_STATUSES = ("RETURNED", "CANCELLED")
+
+
+def returns_rate_by_product(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per product on lines of known orders: units, units on orders whose
+    cleaned status is RETURNED or CANCELLED, and their share of the units
+    (NULL when the product has no units)."""
+    lines = items.select("order_id", "product_id", "quantity").join(
+        orders.select("order_id", "status"), "order_id"
+    )
+    returned = F.when(F.col("status") == "RETURNED", F.col("quantity"))
+    cancelled = F.when(F.col("status") == "CANCELLED", F.col("quantity"))
+    per = lines.groupBy("product_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum(returned), F.lit(0)).cast("long").alias("returned_units"),
+        F.coalesce(F.sum(cancelled), F.lit(0)).cast("long").alias("cancelled_units"),
+    )
+    return per.withColumn(
+        "return_rate",
+        F.when(
+            F.col("units") != 0,
+            (F.col("returned_units") + F.col("cancelled_units")) / F.col("units"),
+        ),
+    )

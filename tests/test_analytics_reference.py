@@ -44,6 +44,8 @@ CASES = {
     "bronze_duplicate_report": (q.bronze_duplicate_report, qs.BRONZE_DUPLICATE_REPORT_SQL),
     "late_arrival_profile": (q.late_arrival_profile, qs.LATE_ARRIVAL_PROFILE_SQL),
     "feed_quality_summary": (q.feed_quality_summary, qs.FEED_QUALITY_SUMMARY_SQL),
+    "customer_segment_migration": (a.customer_segment_migration, s.CUSTOMER_SEGMENT_MIGRATION_SQL),
+    "returns_rate_by_product": (a.returns_rate_by_product, s.RETURNS_RATE_BY_PRODUCT_SQL),
 }
 
 
