@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the column functions independently of
-Spark. The reference queries of each module are built from them and tests
-compare every Spark job with its reference query."""
+Spark. The DuckDB queries of each module are built from them and tests
+compare every Spark job with its DuckDB query."""
 
 
 def iso_date(c: str) -> str:

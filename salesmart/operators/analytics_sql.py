@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB) for the customer, product, revenue and
-reconciliation analyses, composed from the silver reference queries."""
+"""DuckDB SQL stating what is returned by the customer, product, revenue and
+reconciliation analyses, composed from the silver DuckDB queries."""
 
-from salesmart.functions.reference_sql import (
+from salesmart.functions.sql_fragments import (
     exact_sum,
     growth,
     mean,

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB) for the type-2 histories."""
+"""DuckDB SQL stating what is returned by the type-2 histories."""
 
-from salesmart.functions.reference_sql import money
+from salesmart.functions.sql_fragments import money
 from salesmart.operators.silver_sql import (
     BRONZE_CUSTOMERS_SQL,
     BRONZE_ORDERS_SQL,

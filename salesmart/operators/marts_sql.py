@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB) for the gold marts, the views and the KPIs,
-composed from the silver reference queries."""
+"""DuckDB SQL stating what is returned by the gold marts, the views and the KPIs,
+composed from the silver DuckDB queries."""
 
-from salesmart.functions.reference_sql import exact_sum, growth, mean, sum_of_products
+from salesmart.functions.sql_fragments import exact_sum, growth, mean, sum_of_products
 from salesmart.operators.silver_sql import (
     CLOCK_ALL_SQL,
     CLOCK_ORDERS_CUSTOMERS_SQL,

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB) for the feed quality reports."""
+"""DuckDB SQL stating what is returned by the feed quality reports."""
 
-from salesmart.functions.reference_sql import integer, iso_date, money, utc, utc_date
+from salesmart.functions.sql_fragments import integer, iso_date, money, utc, utc_date
 
 
 def _manifest(name: str, table: str, key: str, payload: str) -> str:

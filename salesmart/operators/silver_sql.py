@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB) for the bronze and silver jobs, over the landing
+"""DuckDB SQL stating what is returned by the bronze and silver jobs, over the landing
 tables registered as views under their names (raw_orders, raw_order_items,
 raw_customers, raw_products). The logical clock is the latest landing."""
 
-from salesmart.functions.reference_sql import integer, iso_date, money, utc, utc_date
+from salesmart.functions.sql_fragments import integer, iso_date, money, utc, utc_date
 
 
 def _bronze(table: str, payload: str, name: str) -> str:

@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB) for the jobs over stored tables: the row counts
-they report equal the counts of the matching reference queries."""
+"""DuckDB SQL stating what is returned by the jobs over stored tables: the row counts
+they report equal the counts of the matching DuckDB queries."""
 
 from salesmart.operators import marts_sql as m
 from salesmart.operators import silver_sql as s

@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB) for the watermarked daily arrival count."""
+"""DuckDB SQL stating what is returned by the watermarked daily arrival count."""
 
-from salesmart.functions.reference_sql import iso_date
+from salesmart.functions.sql_fragments import iso_date
 
 _AMOUNT = (
     "(CASE WHEN regexp_full_match(regexp_replace(total_amount, '^\\s+|\\s+$', '', 'g'), "

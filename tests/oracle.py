@@ -1,4 +1,4 @@
-"""Running a reference query in DuckDB and comparing it with a Spark job."""
+"""Running a DuckDB query in DuckDB and comparing it with a Spark job."""
 
 import datetime as dt
 import decimal

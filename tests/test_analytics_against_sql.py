@@ -1,4 +1,4 @@
-"""Analyses and feed reports against their DuckDB reference queries."""
+"""Analyses and feed reports against their DuckDB queries."""
 
 import pytest
 
@@ -51,7 +51,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, data_dir, folder, name):
+def test_matches_sql(spark, data_dir, folder, name):
     job, sql = CASES[name]
     root = f"{data_dir}/{folder}"
     assert_same(job(spark, root), duck(root), sql)

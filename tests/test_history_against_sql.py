@@ -1,4 +1,4 @@
-"""Type-2 histories against their DuckDB reference queries, and their laws."""
+"""Type-2 histories against their DuckDB queries, and their laws."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, data_dir, folder, name):
+def test_matches_sql(spark, data_dir, folder, name):
     job, sql = CASES[name]
     root = f"{data_dir}/{folder}"
     assert_same(job(spark, root), duck(root), sql)

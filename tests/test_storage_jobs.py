@@ -1,4 +1,4 @@
-"""Jobs over stored tables: counts against the reference queries, rerun
+"""Jobs over stored tables: counts against the DuckDB queries, rerun
 behaviour of the full refresh, layout laws and partition pruning."""
 
 from pyspark.sql import functions as F
