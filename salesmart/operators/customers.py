@@ -9,7 +9,7 @@ huge task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import exact_sum, money_sum_or_zero
+from salesmart.functions import money_sum_or_zero
 from salesmart.functions.money import CENTS
 from salesmart.operators.ranking import value_positions, with_rank
 from salesmart.session import as_date_col

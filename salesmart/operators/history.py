@@ -55,11 +55,19 @@ def _per_landing(df: DataFrame, key: str, payload_rest: Sequence[str]) -> DataFr
 CUSTOMER_ATTRS = ("email", "full_name", "phone", "country_code")
 
 
-def customer_history(bronze: DataFrame, default_country: str = "IN") -> DataFrame:
-    """Periods of each customer's normalised contact details."""
+def customer_versions(bronze: DataFrame, default_country: str = "IN") -> DataFrame:
+    """One normalised version per customer and landing time:
+    (customer_id, email, full_name, phone, country_code, _ingestion_timestamp)."""
     valid = require_fields(bronze, CUSTOMER_REQUIRED)
     chosen = _per_landing(valid, "customer_id", CUSTOMER_ATTRS)
-    return periods(clean_customers(chosen, default_country), "customer_id", CUSTOMER_ATTRS)
+    return clean_customers(chosen, default_country).select(
+        "customer_id", *CUSTOMER_ATTRS, "_ingestion_timestamp"
+    )
+
+
+def customer_history(bronze: DataFrame, default_country: str = "IN") -> DataFrame:
+    """Periods of each customer's normalised contact details."""
+    return periods(customer_versions(bronze, default_country), "customer_id", CUSTOMER_ATTRS)
 
 
 def product_price_history(

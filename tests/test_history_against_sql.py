@@ -39,3 +39,19 @@ def test_last_status_equals_silver(spark, data_dir):
     )
     silver = core.silver_orders(spark, root).select("order_id", "status")
     assert last.exceptAll(silver).count() == 0 and silver.exceptAll(last).count() == 0
+
+
+def test_merging_later_deliveries_closes_open_periods(spark, data_dir):
+    from salesmart.functions import utc_date
+    from salesmart.jobs.inputs import Inputs
+    from salesmart.operators.history import CUSTOMER_ATTRS, customer_history, customer_versions, merge_history
+
+    bronze = Inputs(spark, f"{data_dir}/odd").bronze("customers")
+    cut = "2023-06-30"
+    early = bronze.where(utc_date("_ingestion_timestamp") <= cut)
+    late = bronze.where(utc_date("_ingestion_timestamp") > cut)
+    stored = customer_history(early)
+    merged = merge_history(stored, customer_versions(late), "customer_id", list(CUSTOMER_ATTRS))
+    full = customer_history(bronze)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    assert stored.where("is_current").count() > 0
