@@ -148,7 +148,9 @@ def overwrite_partitions(
             .save(path)
         )
 
-    return _counted_write(df.repartition(*partition_by), write)
+    # A rebalance groups rows by partition value but lets adaptive execution
+    # split a large partition over several writers.
+    return _counted_write(df.hint("rebalance", *partition_by), write)
 
 
 def read_table(

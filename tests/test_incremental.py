@@ -23,7 +23,7 @@ def _same(a, b):
 def test_daily_merge_matches_rebuild_and_is_idempotent(spark, data_dir):
     root = f"{data_dir}/odd"
     bronze = Inputs(spark, root).bronze("orders")
-    merge = DailyOrderMerge(spark, as_of=AS_OF, run_ts=RUN_TS, buckets=8)
+    merge = DailyOrderMerge(spark, as_of=AS_OF, run_ts=RUN_TS)
     days, split = landing_days(spark, bronze, merge.dir)
     chosen = days[:DAYS]
     for day in chosen:
