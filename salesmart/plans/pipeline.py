@@ -56,6 +56,15 @@ def bronze_ingest(
     return append_table(bronze_from_landing(landed, name), dest)
 
 
+def quarantine_order_rejects(landed_orders: DataFrame, path: str) -> dict[str, int]:
+    """Write every landed order row that fails a check to a quarantine table
+    (replacing it), and return the number of rows per reason."""
+    rejects = silver.silver_orders_rejects(landed_orders)
+    overwrite_table(rejects, path, ["reason"])
+    counts = rejects.sparkSession.read.parquet(path).groupBy("reason").count().collect()
+    return {r["reason"]: r["count"] for r in counts}
+
+
 def ingest_bronze(landed: Mapping[str, DataFrame], wh: Warehouse) -> dict[str, int]:
     """Append each feed's landed rows to its bronze history; returns the
     stored row count of each bronze table.

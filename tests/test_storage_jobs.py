@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.jobs import storage
 from salesmart.jobs.inputs import FEED_TABLES, Inputs
+from salesmart.operators.silver_sql import SILVER_ORDERS_REJECTS_SQL
 from salesmart.plans import pipeline, pipeline_sql
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import GOLD_TABLES
@@ -80,3 +81,19 @@ def test_year_read_prunes_partitions(spark, data_dir):
     assert "PartitionFilters: [isnotnull(order_year" in plan and "= 2023" in plan
     assert_same(df, duck(root), pipeline_sql.MONTHLY_REVENUE_FOR_YEAR_SQL)
     assert {r.order_month for r in df.collect()} <= {f"{m:02d}" for m in range(1, 13)}
+
+
+def test_quarantine_counts_per_reason(spark, data_dir, tmp_path):
+    from salesmart.plans.pipeline import quarantine_order_rejects
+
+    root = f"{data_dir}/odd"
+    landed = Inputs(spark, root).landed("orders")
+    counts = quarantine_order_rejects(landed, str(tmp_path / "quarantine"))
+    expected = dict(
+        duck(root).sql(
+            "SELECT reason, count(*) FROM ("
+            + SILVER_ORDERS_REJECTS_SQL
+            + ") GROUP BY reason"
+        ).fetchall()
+    )
+    assert counts == expected and set(counts) == {"missing_required", "bad_date", "bad_amount"}
