@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import utc_date
+from salesmart.schemas import landing_schema
 from salesmart.operators import silver as sv
 from salesmart.sources.landing import bronze_from_landing, read_landing_table
 
@@ -27,7 +28,8 @@ class Inputs:
     root: str
 
     def landed(self, feed: str) -> DataFrame:
-        return read_landing_table(self.spark, f"{self.root.rstrip('/')}/{FEED_TABLES[feed]}.parquet")
+        path = f"{self.root.rstrip('/')}/{FEED_TABLES[feed]}.parquet"
+        return read_landing_table(self.spark, path, landing_schema(feed))
 
     def bronze(self, feed: str) -> DataFrame:
         return bronze_from_landing(self.landed(feed), feed)

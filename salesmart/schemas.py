@@ -64,6 +64,15 @@ FILE_SCHEMAS = {
 AUDIT_COLUMNS = ("_ingestion_timestamp", "_source_file", "_source_name")
 
 
+def landing_schema(source_name: str) -> T.StructType:
+    """A landing table's columns: the payload plus the landed file's path
+    (``source_file``) and landing time (``landed_at``)."""
+    return T.StructType(
+        list(FILE_SCHEMAS[source_name].fields)
+        + [T.StructField("source_file", S), T.StructField("landed_at", T.TimestampType())]
+    )
+
+
 def bronze_schema(source_name: str) -> T.StructType:
     """Payload columns plus the three audit columns."""
     return T.StructType(

@@ -53,10 +53,12 @@ def read_landed_json(
     return _with_file_columns(df)
 
 
-def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
+def read_landing_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A landing table: payload columns plus ``source_file`` and
-    ``landed_at``, one row per landed record."""
-    return spark.read.parquet(path)
+    ``landed_at``, one row per landed record. With a declared ``schema`` no
+    job is spent inferring it from file footers."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def bronze_from_landing(landed: DataFrame, source_name: str) -> DataFrame:
