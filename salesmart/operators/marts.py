@@ -21,7 +21,6 @@ from salesmart.functions import (
     at_least_tiers,
     exact_sum,
     money_mean,
-    sum_of_products,
 )
 from salesmart.functions.tiers import CLV_SEGMENT_BOUNDS, CLV_SEGMENT_LABELS
 from salesmart.session import as_timestamp_col
@@ -58,13 +57,6 @@ def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def lines_with_products(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each line with its product's fields (NULL when unknown)."""
-    return items.select("order_id", "product_id", "quantity").join(
-        products.select(*PRODUCT_FIELDS), "product_id", "left"
-    )
-
-
 def enriched_order_lines(
     items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -123,27 +115,40 @@ def monthly_revenue_order_grain(orders: DataFrame, run_ts=None) -> DataFrame:
     return _monthly(orders, run_ts)
 
 
-def product_sales(lines: DataFrame, keys: Sequence[str] = ("product_id",)) -> DataFrame:
-    """Units, catalogue revenue (quantity x price, exact, cents at the end)
-    and distinct orders per key, from lines that carry price."""
-    return lines.groupBy(*keys).agg(
+def line_totals(items: DataFrame, keys: Sequence[str] = ("product_id",)) -> DataFrame:
+    """Per key of the lines: units (sum of non-NULL quantity, NULL if none)
+    and distinct orders. Lines are reduced before they meet any product
+    attribute, so a best-selling product is aggregated map-side and never
+    enters a join as a hot key."""
+    return items.groupBy(*keys).agg(
         F.sum("quantity").cast("long").alias("units_sold"),
-        sum_of_products("quantity", "price").alias("product_revenue"),
         F.count_distinct("order_id").alias("order_count"),
     )
 
 
+def priced(totals: DataFrame, products: DataFrame, attrs: Sequence[str] = ()) -> DataFrame:
+    """Line totals per product with catalogue revenue: the price is one value
+    per product, so the sum over lines of quantity x price is exactly price x
+    units (NULL when either is)."""
+    revenue = (F.col("units_sold").cast("decimal(18,0)") * F.col("price").cast("decimal(18,2)")).cast(
+        "double"
+    )
+    cols = list(dict.fromkeys(["product_id", "price", *attrs]))
+    return totals.join(products.select(*cols), "product_id", "left").withColumn(
+        "product_revenue", revenue
+    )
+
+
 def top_products(items: DataFrame, products: DataFrame, k: int = 50, run_ts=None) -> DataFrame:
     """Products ranked globally by catalogue revenue, descending, NULL last;
     equal revenues share a rank and the next one skips. Keeps rank <= k, so
     ties at k may give more than k rows. The filter sits directly on the rank,
     so Spark cuts each partition to its top k before the single-task window."""
-    sales = product_sales(lines_with_products(items, products))
+    sales = priced(line_totals(items), products, ("product_name", "category", "price_tier"))
     ranked = sales.withColumn(
         "revenue_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("product_revenue")))
     ).where(F.col("revenue_rank") <= k)
-    attrs = products.select("product_id", "product_name", "category", "price_tier")
-    return ranked.join(attrs, "product_id", "left").select(
+    return ranked.select(
         "product_id",
         "product_name",
         "category",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import money_mean, sum_of_products
-from salesmart.operators.marts import lines_with_orders, product_sales
+from salesmart.operators.marts import lines_with_orders
 
 
 def products_never_sold(products: DataFrame, items: DataFrame) -> DataFrame:
@@ -56,12 +56,20 @@ def _priced_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> D
 
 
 def product_monthly_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Units, catalogue revenue and orders per product and month."""
-    lines = _priced_lines(items, orders, products).where(F.col("order_year").isNotNull())
-    return lines.groupBy("product_id", "order_year", "order_month").agg(
-        F.sum("quantity").cast("long").alias("units"),
-        sum_of_products("quantity", "price").alias("line_revenue"),
-        F.count_distinct("order_id").alias("orders"),
+    """Units, catalogue revenue and orders per product and month. Lines get
+    their month from the order, are reduced per product and month, and only
+    then meet the catalogue price."""
+    from salesmart.operators.marts import line_totals, priced
+
+    lines = lines_with_orders(items, orders).where(F.col("order_year").isNotNull())
+    totals = line_totals(lines, ("product_id", "order_year", "order_month"))
+    return priced(totals, products).select(
+        "product_id",
+        "order_year",
+        "order_month",
+        F.col("units_sold").alias("units"),
+        F.col("product_revenue").alias("line_revenue"),
+        F.col("order_count").alias("orders"),
     )
 
 
@@ -129,17 +137,19 @@ def revenue_by_category_month(items: DataFrame, orders: DataFrame, products: Dat
 
 def top_products_per_category(items: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """Products ranked by catalogue revenue within their category; rank <= n,
-    ties kept. The rank filter lets Spark keep only each partition's top n
-    per category before the window's shuffle."""
-    lines = items.select("order_id", "product_id", "quantity").join(
-        products.select("product_id", "category", "price"), "product_id"
-    ).where(F.col("category").isNotNull())
-    sales = product_sales(lines, ("category", "product_id"))
+    ties kept. Lines are reduced per product before the catalogue join, and
+    the rank filter lets Spark keep only each partition's top n per category
+    before the window's shuffle."""
+    from salesmart.operators.marts import line_totals, priced
+
+    sales = priced(line_totals(items), products, ("category", "product_name")).where(
+        F.col("category").isNotNull()
+    )
     ranked = sales.withColumn(
         "category_rank",
         F.rank().over(Window.partitionBy("category").orderBy(F.desc_nulls_last("product_revenue"))),
     ).where(F.col("category_rank") <= n)
-    return ranked.join(products.select("product_id", "product_name"), "product_id", "left").select(
+    return ranked.select(
         "category",
         "product_id",
         "product_name",
