@@ -121,7 +121,8 @@ def lapsed_customers(
 
 def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Clean customers that no clean order names (an anti join)."""
-    return customers.join(orders.select("customer_id"), "customer_id", "left_anti").select(
+    buyers = orders.select("customer_id").distinct()
+    return customers.join(buyers, "customer_id", "left_anti").select(
         "customer_id", "email", "full_name", "country_code"
     )
 

@@ -14,7 +14,10 @@ from salesmart.operators.marts import lines_with_orders
 
 def products_never_sold(products: DataFrame, items: DataFrame) -> DataFrame:
     """Clean products that appear on no clean order line (an anti join)."""
-    return products.join(items.select("product_id"), "product_id", "left_anti").select(
+    # Distinct line products first: a best-selling product collapses to one
+    # row map-side instead of filling one task of the anti join.
+    sold = items.select("product_id").distinct()
+    return products.join(sold, "product_id", "left_anti").select(
         "product_id", "product_name", "category", "price", "price_tier"
     )
 

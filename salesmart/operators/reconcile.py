@@ -8,7 +8,8 @@ from salesmart.functions.money import CENTS
 
 def orders_without_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Clean orders with no clean line: the revenue line-grain totals miss."""
-    return orders.join(items.select("order_id"), "order_id", "left_anti").select(
+    with_lines = items.select("order_id").distinct()
+    return orders.join(with_lines, "order_id", "left_anti").select(
         "order_id", "customer_id", "order_date", "total_amount", "status"
     )
 

@@ -23,14 +23,20 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
 
 def revenue_by_country_month(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order revenue, orders and customers per month and customer country;
-    orders of unknown customers form the NULL country."""
-    joined = dated(orders).join(
+    orders of unknown customers form the NULL country. Orders are first
+    reduced to one row per customer and month, so a customer with a large
+    share of the orders adds at most one row per month to the country join."""
+    per_customer = dated(orders).groupBy("customer_id", "order_year", "order_month").agg(
+        F.sum(F.col("total_amount").cast(CENTS)).alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+    joined = per_customer.join(
         customers.select("customer_id", "country_code"), "customer_id", "left"
     )
     return joined.groupBy("order_year", "order_month", "country_code").agg(
-        exact_sum("total_amount").alias("revenue"),
-        F.count(F.lit(1)).alias("orders"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.sum("orders").cast("long").alias("orders"),
+        F.count(F.lit(1)).alias("customers"),
     )
 
 
