@@ -68,24 +68,27 @@ def read_monthly_revenue_for_year(spark: SparkSession, wh: Warehouse, year: str)
 
 
 def silver_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The stored silver orders after merging every landing day in order."""
-    from salesmart.plans.incremental import replay_daily_merges
+    """The stored silver orders after merging every landing day in order:
+    earlier days backfilled by the exact replay, the last days merged one
+    at a time into the day-partitioned table."""
+    from salesmart.plans.incremental import merge_recent_days
 
     inp = Inputs(spark, root)
-    final, _, _ = replay_daily_merges(
-        inp.bronze("orders"), as_of=inp.as_of("orders"), run_ts=inp.run_ts("orders")
+    merge = merge_recent_days(
+        spark, inp.bronze("orders"), as_of=inp.as_of("orders"), run_ts=inp.run_ts("orders"),
+        with_gold=False,
     )
-    return final
+    return merge.silver()
 
 
 def gold_monthly_revenue_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """The order-grain monthly table kept current by daily refreshes of the
-    months each day's merged orders touched."""
-    from salesmart.operators.marts import monthly_revenue_order_grain
-    from salesmart.plans.incremental import replay_daily_merges
+    """The order-grain monthly table kept current by refreshing, after each
+    merged landing day, only the months that day's orders touched."""
+    from salesmart.operators.marts import sort_months
+    from salesmart.plans.incremental import merge_recent_days
 
     inp = Inputs(spark, root)
-    final, _, _ = replay_daily_merges(
-        inp.bronze("orders"), as_of=inp.as_of("orders"), run_ts=inp.run_ts("orders")
+    merge = merge_recent_days(
+        spark, inp.bronze("orders"), as_of=inp.as_of("orders"), run_ts=inp.run_ts("orders")
     )
-    return monthly_revenue_order_grain(final, run_ts=inp.run_ts("orders"))
+    return sort_months(merge.gold())

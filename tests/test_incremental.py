@@ -9,7 +9,7 @@ from salesmart.jobs import core, storage
 from salesmart.jobs.inputs import Inputs
 from salesmart.operators.marts import monthly_revenue_order_grain
 from salesmart.operators.silver import silver_orders
-from salesmart.plans.incremental import DailyOrderMerge, landing_days, replay_daily_merges
+from salesmart.plans.incremental import DailyOrderMerge, day_batch, landing_days, replay_daily_merges
 
 DAYS = 6
 RUN_TS = "2025-06-01 00:00:00"
@@ -27,16 +27,16 @@ def test_daily_merge_matches_rebuild_and_is_idempotent(spark, data_dir):
     days, split = landing_days(spark, bronze, merge.dir)
     chosen = days[:DAYS]
     for day in chosen:
-        merge.apply(split.where(F.col("_landing_date") == day).drop("_landing_date"), day)
+        merge.apply(day_batch(split, day), day)
     prefix = bronze.where(utc_date("_ingestion_timestamp") <= chosen[-1])
     expected = silver_orders(prefix, as_of=AS_OF, run_ts=RUN_TS)
     _same(merge.silver(), expected)
     _same(merge.gold().drop("_gold_timestamp"), monthly_revenue_order_grain(expected).drop("_gold_timestamp"))
-    again = merge.apply(split.where(F.col("_landing_date") == chosen[-1]).drop("_landing_date"), chosen[-1])
+    again = merge.apply(day_batch(split, chosen[-1]), chosen[-1])
     assert again.inserted == 0
     _same(merge.silver(), expected)
     final, report, months = replay_daily_merges(prefix, as_of=AS_OF, run_ts=RUN_TS)
-    _same(final, expected)
+    _same(final.drop("_first_landed"), expected)
     replayed = {r.landing_date: (r.inserted, r.updated) for r in report.collect()}
     for r in merge.reports[:DAYS]:
         assert replayed[r.landing_date] == (r.inserted, r.updated)
