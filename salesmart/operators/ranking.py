@@ -60,6 +60,7 @@ def value_positions(
     )
     return (
         counts.withColumn("_local", local)
+        # One row per bucket, at most ``buckets`` rows: a proven bound.
         .join(F.broadcast(offsets), "_bucket")
         .select(value, "rows", (F.col("_offset") + F.col("_local")).cast("long").alias("before"))
     )
