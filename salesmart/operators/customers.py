@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import money_sum_or_zero
 from salesmart.functions.money import CENTS
 from salesmart.operators.ranking import value_positions, with_rank
-from salesmart.session import as_date_col
+from salesmart.session import as_date_col, storage_root
 
 
 def dated(orders: DataFrame) -> DataFrame:
@@ -48,10 +48,18 @@ def customer_rfm(orders: DataFrame, as_of=None, scores: int = 5) -> DataFrame:
     """Recency, frequency and monetary value per customer with 1..``scores``
     scores: 1 + floor(scores x (rank - 1) / customers), rank 1 being best
     (most recent, most orders, most money), ties sharing the lowest rank."""
-    per = dated(orders).groupBy("customer_id").agg(
-        F.datediff(as_date_col(as_of), F.max("order_date")).alias("recency_days"),
-        F.count(F.lit(1)).alias("frequency"),
-        money_sum_or_zero("total_amount").alias("monetary"),
+    storage_root(orders.sparkSession)
+    # Each rank reads the per-customer table again (a quantile pass and the
+    # rank itself); checkpointing it keeps those passes off the order history.
+    per = (
+        dated(orders)
+        .groupBy("customer_id")
+        .agg(
+            F.datediff(as_date_col(as_of), F.max("order_date")).alias("recency_days"),
+            F.count(F.lit(1)).alias("frequency"),
+            money_sum_or_zero("total_amount").alias("monetary"),
+        )
+        .checkpoint()
     )
     n = per.agg(F.count(F.lit(1))).scalar()
     ranked = with_rank(per, "recency_days", "_r")
@@ -181,7 +189,8 @@ def customer_revenue_concentration(clv: DataFrame, shares=(0.01, 0.10)) -> DataF
     """Share of revenue brought by the top 1% and top 10% of customers
     (ceil of the share of customers), computed exactly from value
     positions, without a global sort of all customers."""
-    values = clv.where(F.col("lifetime_value").isNotNull())
+    storage_root(clv.sparkSession)
+    values = clv.where(F.col("lifetime_value").isNotNull()).select("customer_id", "lifetime_value").checkpoint()
     totals = values.agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum(F.col("lifetime_value").cast(CENTS)).alias("total"),
