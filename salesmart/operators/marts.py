@@ -62,10 +62,17 @@ def enriched_order_lines(
 ) -> DataFrame:
     """One wide row per clean order line, repeats included: the line, its
     order, the order's customer and the line's product, each NULL when there
-    is no match. Orders without lines do not appear."""
+    is no match. Orders without lines do not appear.
+
+    Customers are attached to orders before the lines join them, so the line
+    table, the largest, is shuffled by order only, never by customer; a
+    customer with a large share of the orders skews the smaller order join."""
+    orders_with_customers = orders.select(*ORDER_FIELDS).join(
+        customers.select(*CUSTOMER_FIELDS), "customer_id", "left"
+    )
     return (
-        lines_with_orders(items, orders)
-        .join(customers.select(*CUSTOMER_FIELDS), "customer_id", "left")
+        items.select("order_id", "product_id", "quantity")
+        .join(orders_with_customers, "order_id", "left")
         .join(products.select(*PRODUCT_FIELDS), "product_id", "left")
         .select(*ENRICHED_COLUMNS)
     )
