@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs.inputs import Inputs
 from salesmart.operators import customers as cu
+from salesmart.operators import identity
 from salesmart.operators import marts
 from salesmart.operators import products as pr
 from salesmart.operators import reconcile as rc
@@ -159,9 +160,7 @@ def order_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
-    from salesmart.operators.identity import customer_identity_clusters as clusters
-
-    return clusters(Inputs(spark, root).customers)
+    return identity.customer_identity_clusters(Inputs(spark, root).customers)
 
 
 def customer_segment_migration(spark: SparkSession, root: str) -> DataFrame:

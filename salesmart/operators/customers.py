@@ -9,8 +9,9 @@ huge task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import money_sum_or_zero
+from salesmart.functions import at_least_tiers, money_sum_or_zero
 from salesmart.functions.money import CENTS
+from salesmart.functions.tiers import CLV_SEGMENT_BOUNDS, CLV_SEGMENT_LABELS
 from salesmart.operators.ranking import value_positions, with_rank
 from salesmart.session import as_date_col, storage_root
 
@@ -232,9 +233,6 @@ def customer_segment_migration(
     to_segment) with the number of customers, for every customer ordering in
     either year. Orders are reduced to one row per customer and year before
     the years are paired."""
-    from salesmart.functions import at_least_tiers
-    from salesmart.functions.tiers import CLV_SEGMENT_BOUNDS, CLV_SEGMENT_LABELS
-
     segments = segments or CLV_SEGMENT_BOUNDS
     labels = labels or CLV_SEGMENT_LABELS
     yearly = dated(orders).groupBy("customer_id", F.year("order_date").alias("year")).agg(

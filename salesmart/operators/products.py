@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import money_mean, sum_of_products
-from salesmart.operators.marts import lines_with_orders
+from salesmart.operators.marts import line_totals, lines_with_orders, priced
 
 
 def products_never_sold(products: DataFrame, items: DataFrame) -> DataFrame:
@@ -62,8 +62,6 @@ def product_monthly_sales(items: DataFrame, orders: DataFrame, products: DataFra
     """Units, catalogue revenue and orders per product and month. Lines get
     their month from the order, are reduced per product and month, and only
     then meet the catalogue price."""
-    from salesmart.operators.marts import line_totals, priced
-
     lines = lines_with_orders(items, orders).where(F.col("order_year").isNotNull())
     totals = line_totals(lines, ("product_id", "order_year", "order_month"))
     return priced(totals, products).select(
@@ -143,8 +141,6 @@ def top_products_per_category(items: DataFrame, products: DataFrame, n: int = 10
     ties kept. Lines are reduced per product before the catalogue join, and
     the rank filter lets Spark keep only each partition's top n per category
     before the window's shuffle."""
-    from salesmart.operators.marts import line_totals, priced
-
     sales = priced(line_totals(items), products, ("category", "product_name")).where(
         F.col("category").isNotNull()
     )

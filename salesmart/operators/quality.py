@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions import is_decimal_text, is_integer_text, is_iso_date_text, utc_date
+from salesmart.functions import (
+    is_decimal_text,
+    is_integer_text,
+    is_iso_date_text,
+    parse_iso_date,
+    utc_date,
+)
 from salesmart.schemas import FEEDS
 from salesmart.sources.tables import compare_schemas, schema_accepts
 
@@ -96,8 +102,6 @@ def bronze_duplicate_report(landed_orders: DataFrame) -> DataFrame:
 def late_arrival_profile(landed_orders: DataFrame, late_days: int = 7) -> DataFrame:
     """Per UTC landing day: rows, dated rows, rows more than ``late_days``
     late, rows dated after their landing, and the largest lateness."""
-    from salesmart.functions import parse_iso_date
-
     d = landed_orders.select(
         utc_date("landed_at").alias("landing_date"), parse_iso_date("order_date").alias("_d")
     ).withColumn("_late", F.datediff("landing_date", "_d"))
