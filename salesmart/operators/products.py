@@ -22,24 +22,45 @@ def products_never_sold(products: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def product_pair_cooccurrence(items: DataFrame, min_orders: int = 10) -> DataFrame:
+# Products of one order paired within a single join task at most.
+PAIR_SLICE_SIZE = 1024
+
+
+def product_pair_cooccurrence(
+    items: DataFrame, min_orders: int = 10, slice_size: int = PAIR_SLICE_SIZE
+) -> DataFrame:
     """Orders containing both products of each unordered pair, for pairs
     seen together on at least ``min_orders`` orders.
 
     A pair can only reach ``min_orders`` if each of its products does, so
     lines of rarer products are dropped before pairing (exact pruning). Pairs
-    are formed by a self join on the order; a very large order is split
-    across tasks by skew-join handling, and pair counts are partially
-    aggregated before they are shuffled.
+    are formed by a self join on the order, salted for large orders: an order
+    with more than ``slice_size`` products is cut into slices, each product
+    sits in one slice on the left side and is repeated in every slice on the
+    right, so every pair is formed exactly once and no task pairs more than
+    one slice of an order. Pair counts are partially aggregated before the
+    shuffle.
     """
     baskets = items.select("order_id", "product_id").distinct()
     support = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     frequent = support.where(F.col("orders") >= min_orders)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    sizes = kept.groupBy("order_id").agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(slice_size))).cast("int").alias("_slices")
+    )
+    sliced = kept.join(sizes, "order_id")
+    a = sliced.select(
+        "order_id",
+        F.col("product_id").alias("product_a"),
+        F.pmod(F.xxhash64("product_id"), F.col("_slices")).cast("int").alias("_slice"),
+    )
+    b = sliced.select(
+        "order_id",
+        F.col("product_id").alias("product_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
+    )
     pairs = (
-        a.join(b, "order_id")
+        a.join(b, ["order_id", "_slice"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
