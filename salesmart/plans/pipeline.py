@@ -174,3 +174,27 @@ def full_refresh(
     cluster_gold(spark, wh)
     publish_views(spark, wh)
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
+# Landed file format of each feed under a landing root.
+FEED_FORMATS = {"orders": "csv", "order_items": "csv", "customers": "csv", "products": "json"}
+
+
+def read_landing_root(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+    """Landed records of every feed under ``raw_root/<feed>/`` (any depth),
+    read under the declared schemas with their file path and landing time."""
+    out = {}
+    for feed, fmt in FEED_FORMATS.items():
+        path = f"{raw_root.rstrip('/')}/{feed}"
+        if fmt == "csv":
+            out[feed] = read_landed_csv(spark, path, FILE_SCHEMAS[feed], recursiveFileLookup="true")
+        else:
+            out[feed] = read_landed_json(spark, path, FILE_SCHEMAS[feed])
+    return out
+
+
+def run_pipeline(spark: SparkSession, raw_root: str, out_root: str, as_of=None, run_ts=None) -> DataFrame:
+    """Every stage from the landed files under ``raw_root`` to the published
+    views, with tables stored under ``out_root``; one row per stored table
+    with its rows."""
+    return full_refresh(spark, read_landing_root(spark, raw_root), Warehouse(out_root), as_of, run_ts)

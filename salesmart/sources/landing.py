@@ -49,7 +49,12 @@ def read_landed_json(
     """JSON files under ``schema``. With ``multiline`` each file is one
     document that may span lines, and a top-level array gives one row per
     element; without it each line is one record (JSON Lines)."""
-    df = spark.read.schema(schema).option("multiLine", multiline).json(path)
+    df = (
+        spark.read.schema(schema)
+        .option("multiLine", multiline)
+        .option("recursiveFileLookup", "true")
+        .json(path)
+    )
     return _with_file_columns(df)
 
 
