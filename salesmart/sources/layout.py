@@ -31,19 +31,49 @@ def compact_table(
     return overwrite_table(df, dest, partition_by)
 
 
+def zorder_key(df: DataFrame, columns: Sequence[str], bits: int = 16):
+    """A Z-order (Morton) key interleaving the bits of several numeric
+    columns: each column is scaled to ``bits`` bits between its minimum and
+    maximum (scalar subqueries, evaluated once), NULL mapping to 0, then bit
+    i of column j lands at position i x len(columns) + j. Rows close in every
+    column get close keys."""
+    scaled = []
+    top = (1 << bits) - 1
+    for c in columns:
+        lo = df.agg(F.min(F.col(c).cast("double"))).scalar()
+        hi = df.agg(F.max(F.col(c).cast("double"))).scalar()
+        width = F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
+        v = F.floor((F.col(c).cast("double") - lo) / width * top).cast("long")
+        scaled.append(F.coalesce(F.least(F.greatest(v, F.lit(0)), F.lit(top)), F.lit(0)))
+    key = F.lit(0).cast("long")
+    n = len(columns)
+    for i in range(bits):
+        for j, v in enumerate(scaled):
+            key = key + F.shiftleft(F.bit_get(v, F.lit(i)).cast("long"), i * n + j)
+    return key
+
+
 def cluster_table(
     spark: SparkSession,
     src: str,
     dest: str,
     schema: StructType,
     partition_by: Sequence[str],
-    cluster_by: str,
+    cluster_by: str | Sequence[str],
 ) -> int:
     """Rewrite a table so that, within each partition, files hold disjoint
     ranges of ``cluster_by`` (NULLs together), sorted inside each file, for
-    min/max data skipping. Returns rows written."""
+    min/max data skipping. Several columns are clustered together on their
+    Z-order key. Returns rows written."""
     df = read_table(spark, src, schema)
-    return overwrite_table(df, dest, partition_by, cluster_by=[cluster_by])
+    if isinstance(cluster_by, str) or len(cluster_by) == 1:
+        column = cluster_by if isinstance(cluster_by, str) else cluster_by[0]
+        return overwrite_table(df, dest, partition_by, cluster_by=[column])
+    keyed = df.withColumn("_zorder", zorder_key(df, cluster_by))
+    keyed = keyed.repartitionByRange(*partition_by, "_zorder").sortWithinPartitions(
+        *partition_by, "_zorder"
+    )
+    return overwrite_table(keyed.drop("_zorder"), dest, partition_by)
 
 
 def file_ranges(df: DataFrame, partition_by: Sequence[str], column: str) -> DataFrame:

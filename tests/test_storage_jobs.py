@@ -97,3 +97,22 @@ def test_quarantine_counts_per_reason(spark, data_dir, tmp_path):
         ).fetchall()
     )
     assert counts == expected and set(counts) == {"missing_required", "bad_date", "bad_amount"}
+
+
+def test_zorder_clustering_keeps_rows(spark, tmp_path):
+    from salesmart.schemas import CUSTOMER_CLV_SCHEMA
+    from salesmart.sources.layout import cluster_table, file_ranges
+    from salesmart.sources.tables import overwrite_table, read_table
+
+    rows = [
+        (f"c{i}", None, None, None, float(i % 97) * 10.0, (i * 7) % 31, 1.0, None, None, "GOLD", None)
+        for i in range(400)
+    ] + [("cnull", None, None, None, None, 1, None, None, None, None, None)]
+    df = spark.createDataFrame(rows, CUSTOMER_CLV_SCHEMA)
+    src, dest = str(tmp_path / "src"), str(tmp_path / "dest")
+    overwrite_table(df, src, ["clv_segment"])
+    n = cluster_table(spark, src, dest, CUSTOMER_CLV_SCHEMA, ["clv_segment"], ["lifetime_value", "total_orders"])
+    back = read_table(spark, dest, CUSTOMER_CLV_SCHEMA)
+    assert n == 401 and back.exceptAll(read_table(spark, src, CUSTOMER_CLV_SCHEMA)).count() == 0
+    assert read_table(spark, src, CUSTOMER_CLV_SCHEMA).exceptAll(back).count() == 0
+    assert file_ranges(back, ["clv_segment"], "lifetime_value").count() >= 1
