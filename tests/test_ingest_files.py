@@ -68,3 +68,18 @@ def test_schema_conflict_refused_and_table_unchanged(spark, tmp_path):
     narrower = spark.createDataFrame([("c",)], T.StructType([T.StructField("k", T.StringType())]))
     assert append_table(narrower, dest) == 1
     assert os.path.isdir(dest)
+
+
+def test_json_lines_need_multiline_off(spark, tmp_path):
+    from salesmart.schemas import PRODUCT_FILE_SCHEMA
+    from salesmart.sources.landing import read_landed_json
+
+    land = tmp_path / "jsonl"
+    land.mkdir()
+    # Made-up products, one JSON document per line.
+    (land / "products.jsonl").write_text(
+        '{"product_id": "PRD-1", "price": "1.00"}\n{"product_id": "PRD-2", "price": "2.00"}\n'
+    )
+    lines = read_landed_json(spark, str(land), PRODUCT_FILE_SCHEMA, multiline=False)
+    assert sorted(r.product_id for r in lines.collect()) == ["PRD-1", "PRD-2"]
+    assert lines.first().landed_at is not None
