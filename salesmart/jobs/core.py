@@ -7,38 +7,47 @@ from salesmart.operators import marts, silver, views
 
 
 def ingest_orders_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Landed order records with load time, source file and source name."""
     return Inputs(spark, root).bronze("orders")
 
 
 def ingest_customers_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Landed customer records with audit columns."""
     return Inputs(spark, root).bronze("customers")
 
 
 def ingest_products_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Landed product records, nested fields untouched, with audit columns."""
     return Inputs(spark, root).bronze("products")
 
 
 def ingest_order_items_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Landed order line records with audit columns."""
     return Inputs(spark, root).bronze("order_items")
 
 
 def silver_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per order: its latest valid version, parsed and derived."""
     return Inputs(spark, root).orders
 
 
 def silver_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per customer with normalised contact details."""
     return Inputs(spark, root).customers
 
 
 def silver_products(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per product with trimmed name, category, price and tier."""
     return Inputs(spark, root).products
 
 
 def silver_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of each order's newest delivered file, quantity parsed."""
     return Inputs(spark, root).items
 
 
 def silver_orders_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Landed order rows failing a required-field, date or amount check."""
     return silver.silver_orders_rejects(Inputs(spark, root).landed("orders"))
 
 
@@ -47,6 +56,7 @@ AS_OF_LOAD = "2024-06-30 23:59:59Z"
 
 
 def silver_orders_as_of(spark: SparkSession, root: str, as_of_load: str = AS_OF_LOAD) -> DataFrame:
+    """Clean orders as they stood at a past load time."""
     inp = Inputs(spark, root)
     return silver.silver_orders_as_of(
         inp.bronze("orders"),
@@ -57,31 +67,37 @@ def silver_orders_as_of(spark: SparkSession, root: str, as_of_load: str = AS_OF_
 
 
 def enriched_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per clean line with its order, customer and product."""
     inp = Inputs(spark, root)
     return marts.enriched_order_lines(inp.items, inp.orders, inp.customers, inp.products)
 
 
 def gold_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue over order lines (an order counts once per line)."""
     inp = Inputs(spark, root)
     return marts.monthly_revenue(inp.items, inp.orders, run_ts=inp.run_ts())
 
 
 def gold_monthly_revenue_order_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue with each order counted once."""
     inp = Inputs(spark, root)
     return marts.monthly_revenue_order_grain(inp.orders, run_ts=inp.run_ts("orders"))
 
 
 def gold_top_products(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """Products by catalogue revenue, top k with ties."""
     inp = Inputs(spark, root)
     return marts.top_products(inp.items, inp.products, k=k, run_ts=inp.run_ts())
 
 
 def gold_customer_clv(spark: SparkSession, root: str) -> DataFrame:
+    """Customer lifetime value over order lines, with value segments."""
     inp = Inputs(spark, root)
     return marts.customer_clv(inp.items, inp.orders, inp.customers, run_ts=inp.run_ts())
 
 
 def gold_customer_clv_order_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Customer lifetime value with each order counted once."""
     inp = Inputs(spark, root)
     return marts.customer_clv_order_grain(
         inp.orders, inp.customers, run_ts=inp.run_ts("orders", "customers")
@@ -89,33 +105,41 @@ def gold_customer_clv_order_grain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_category(spark: SparkSession, root: str) -> DataFrame:
+    """The category with the highest catalogue revenue."""
     inp = Inputs(spark, root)
     return views.top_category(inp.items, inp.products)
 
 
 def kpi_summary_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Headline KPIs straight from clean orders."""
     return views.kpi_summary_exact(Inputs(spark, root).orders)
 
 
 def vw_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue with growth over the previous row."""
     return views.vw_monthly_revenue(gold_monthly_revenue(spark, root))
 
 
 def vw_monthly_revenue_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue with growth over the previous calendar month."""
     return views.vw_monthly_revenue_calendar(gold_monthly_revenue(spark, root))
 
 
 def vw_monthly_revenue_order_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Order-grain monthly revenue with growth over the previous row."""
     return views.vw_monthly_revenue(gold_monthly_revenue_order_grain(spark, root))
 
 
 def vw_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-ranked products."""
     return views.vw_top_products(gold_top_products(spark, root))
 
 
 def vw_clv_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, revenue, mean value and mean orders per value segment."""
     return views.vw_clv_summary(gold_customer_clv(spark, root))
 
 
 def vw_kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The single-row KPI feed summed over the monthly table."""
     return views.vw_kpi_summary(gold_monthly_revenue(spark, root))

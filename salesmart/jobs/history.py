@@ -7,12 +7,15 @@ from salesmart.operators import history as h
 
 
 def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 periods of customer contact details."""
     return h.customer_history(Inputs(spark, root).bronze("customers"))
 
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 periods of product list prices."""
     return h.product_price_history(Inputs(spark, root).bronze("products"))
 
 
 def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's status periods across deliveries."""
     return h.order_status_history(Inputs(spark, root).bronze("orders"))
