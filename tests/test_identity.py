@@ -67,3 +67,15 @@ def test_chain_and_short_phones(spark):
     got = {r[0]: (r[1], r[2]) for r in clusters(df).collect()}
     assert got == brute_force(rows)
     assert got["c4"] == ("c1", 4) and got["c5"] == ("c5", 1) and got["c7"] == ("c7", 1)
+
+
+def test_independent_of_row_order(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    customers = silver_customers(spark, f"{data_dir}/odd").select("customer_id", "email", "phone")
+    shuffled = customers.repartition(5, F.rand(seed=11))
+    a = clusters(customers)
+    b = clusters(shuffled)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    heads = a.where("customer_id = cluster_id").count()
+    assert heads == a.select("cluster_id").distinct().count()
