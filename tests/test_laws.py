@@ -54,3 +54,19 @@ def test_breakdowns_sum_to_totals(spark, root):
     assert newret.where(
         F.col("new_customers") + F.col("returning_customers") != F.col("unique_customers")
     ).count() == 0
+
+
+def test_calendar_growth_agrees_where_months_are_adjacent(spark, root):
+    from pyspark.sql import Window
+
+    rows = core.vw_monthly_revenue(spark, root).withColumn(
+        "_n", F.col("order_year").cast("int") * 12 + F.col("order_month").cast("int")
+    )
+    prev = F.lag("_n").over(Window.orderBy(F.asc_nulls_first("order_year"), F.asc_nulls_first("order_month")))
+    rows = rows.withColumn("_adjacent", prev == F.col("_n") - 1)
+    cal = core.vw_monthly_revenue_calendar(spark, root).select(
+        "order_year", "order_month", F.col("mom_revenue_growth_pct").alias("cal")
+    )
+    both = rows.join(cal, ["order_year", "order_month"])
+    assert both.where("_adjacent AND NOT (mom_revenue_growth_pct <=> cal)").count() == 0
+    assert both.where("NOT coalesce(_adjacent, false) AND cal IS NOT NULL").count() == 0
