@@ -70,3 +70,18 @@ def test_calendar_growth_agrees_where_months_are_adjacent(spark, root):
     both = rows.join(cal, ["order_year", "order_month"])
     assert both.where("_adjacent AND NOT (mom_revenue_growth_pct <=> cal)").count() == 0
     assert both.where("NOT coalesce(_adjacent, false) AND cal IS NOT NULL").count() == 0
+
+
+def test_history_periods_chain_without_overlap(spark, root):
+    from pyspark.sql import Window
+
+    from salesmart.jobs import history
+
+    for job, key in ((history.customer_history, "customer_id"), (history.product_price_history, "product_id")):
+        h = job(spark, root)
+        w = Window.partitionBy(key).orderBy("valid_from")
+        chained = h.withColumn("_next", F.lead("valid_from").over(w))
+        assert chained.where("valid_to IS NOT NULL AND valid_to <= valid_from").count() == 0
+        assert chained.where("NOT (valid_to <=> _next)").count() == 0
+        assert h.where("is_current").groupBy(key).count().where("count > 1").count() == 0
+        assert h.select(key).distinct().count() == h.where("is_current").count()
