@@ -85,3 +85,15 @@ def test_history_periods_chain_without_overlap(spark, root):
         assert chained.where("NOT (valid_to <=> _next)").count() == 0
         assert h.where("is_current").groupBy(key).count().where("count > 1").count() == 0
         assert h.select(key).distinct().count() == h.where("is_current").count()
+
+
+def test_orders_with_and_without_lines_split_revenue(spark, root):
+    orders = core.silver_orders(spark, root)
+    without = analytics.orders_without_lines(spark, root)
+    reconciled = analytics.order_line_reconciliation(spark, root)
+    assert without.count() + reconciled.count() == orders.count()
+
+    def cents(df):
+        return df.agg(F.sum(F.col("total_amount").cast("decimal(20,2)"))).first()[0] or 0
+
+    assert cents(without) + cents(reconciled) == cents(orders)
