@@ -116,3 +116,22 @@ def test_zorder_clustering_keeps_rows(spark, tmp_path):
     assert n == 401 and back.exceptAll(read_table(spark, src, CUSTOMER_CLV_SCHEMA)).count() == 0
     assert read_table(spark, src, CUSTOMER_CLV_SCHEMA).exceptAll(back).count() == 0
     assert file_ranges(back, ["clv_segment"], "lifetime_value").count() >= 1
+
+
+def test_full_refresh_stops_at_first_failing_stage(spark, data_dir):
+    import os
+
+    import pytest as _pytest
+
+    from salesmart.sources.tables import SchemaMismatch
+
+    inp = Inputs(spark, f"{data_dir}/sf0.001")
+    wh = Warehouse(new_run_dir(spark, "failing-refresh"))
+    # A stored bronze orders table with a changed column type makes the first
+    # stage refuse its batch.
+    conflicting = spark.createDataFrame([("x", 1)], "order_id string, total_amount int")
+    conflicting.write.parquet(wh.path("bronze", "orders"))
+    with _pytest.raises(SchemaMismatch):
+        pipeline.full_refresh(spark, {f: inp.landed(f) for f in FEED_TABLES}, wh, as_of="2025-06-01")
+    assert not os.path.exists(wh.path("silver", "orders"))
+    assert not os.path.exists(wh.path("gold", "monthly_revenue"))
