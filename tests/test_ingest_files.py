@@ -83,3 +83,18 @@ def test_json_lines_need_multiline_off(spark, tmp_path):
     lines = read_landed_json(spark, str(land), PRODUCT_FILE_SCHEMA, multiline=False)
     assert sorted(r.product_id for r in lines.collect()) == ["PRD-1", "PRD-2"]
     assert lines.first().landed_at is not None
+
+
+def test_schema_comparison_is_case_sensitive_and_ordered():
+    from salesmart.sources.tables import compare_schemas, schema_accepts
+
+    stored = T.StructType([T.StructField("Order_ID", T.StringType()), T.StructField("v", T.StringType())])
+    batch = T.StructType([T.StructField("order_id", T.StringType()), T.StructField("v", T.StringType())])
+    rows = compare_schemas(stored, batch)
+    assert rows == [
+        ("Order_ID", "string", None, "missing"),
+        ("v", "string", "string", "same"),
+        ("order_id", None, "string", "new"),
+    ]
+    assert not schema_accepts(rows)
+    assert schema_accepts(compare_schemas(stored, T.StructType(stored.fields[1:])))
