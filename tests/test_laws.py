@@ -97,3 +97,19 @@ def test_orders_with_and_without_lines_split_revenue(spark, root):
         return df.agg(F.sum(F.col("total_amount").cast("decimal(20,2)"))).first()[0] or 0
 
     assert cents(without) + cents(reconciled) == cents(orders)
+
+
+def test_file_manifest_and_duplicate_laws(spark, root):
+    from salesmart.jobs import quality
+    from salesmart.jobs.inputs import FEED_TABLES, Inputs
+
+    manifest = quality.bronze_file_manifest(spark, root)
+    inp = Inputs(spark, root)
+    totals = {r.source_name: r.n for r in manifest.groupBy("source_name").agg(F.sum("rows").alias("n")).collect()}
+    assert totals == {f: inp.landed(f).count() for f in FEED_TABLES}
+    bad = manifest.where(
+        F.col("distinct_keys") + F.when(F.col("null_keys") > 0, 1).otherwise(0) > F.col("rows")
+    )
+    assert bad.count() == 0
+    dups = quality.bronze_duplicate_report(spark, root)
+    assert dups.where("versions > rows OR files > rows OR rows < 2").count() == 0
