@@ -113,3 +113,13 @@ def test_file_manifest_and_duplicate_laws(spark, root):
     assert bad.count() == 0
     dups = quality.bronze_duplicate_report(spark, root)
     assert dups.where("versions > rows OR files > rows OR rows < 2").count() == 0
+
+
+def test_arrival_and_quality_counts_are_bounded(spark, root):
+    from salesmart.jobs import quality
+
+    late = quality.late_arrival_profile(spark, root)
+    assert late.where("late_rows + future_rows > dated_rows OR dated_rows > rows").count() == 0
+    fq = quality.feed_quality_summary(spark, root)
+    assert fq.where("null_rows + blank_rows + bad_rows > rows").count() == 0
+    assert fq.where("column_name IN ('attributes', 'tags') AND (blank_rows > 0 OR bad_rows > 0)").count() == 0
