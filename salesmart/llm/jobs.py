@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, personal_data, piece_codec, token_counts
+from salesmart.llm import contamination, language, personal_data, piece_codec, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,18 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more than 1,024 tokens."""
     return token_counts.count_tokens(_table(spark, folder, "documents"))
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document how many of its words lie in a passage of a benchmark item, and in which."""
+    found = contamination.find_contamination(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    lengths = F.transform("contamination.hits", lambda s: s.end - s.start)
+    items = F.array_sort(F.array_distinct("contamination.matches.item_id"))
+    return found.select(
+        "doc_id",
+        "contamination.n_words",
+        F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        (F.size("contamination.hits") > 0).alias("contaminated"),
+    )
