@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import contamination, language, personal_data, piece_codec, token_counts
+from salesmart.llm import contamination, language, passages, personal_data, piece_codec, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,9 @@ def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
         (F.size("contamination.hits") > 0).alias("contaminated"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its words, how many of them repeat an earlier document, and a digest of the rest."""
+    cleaned = passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
