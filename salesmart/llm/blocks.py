@@ -110,7 +110,8 @@ def first_elsewhere(rows: DataFrame) -> DataFrame:
 
 
 def shared(rows: DataFrame) -> DataFrame:
-    """Rows whose key has different values: in their own block, or in another row.
+    """Rows whose key has different values: in their own block, or in another row. Further
+    columns stay.
 
     Only neighbours are compared, so a key's rows are never held together."""
 
@@ -128,7 +129,7 @@ def shared(rows: DataFrame) -> DataFrame:
         if last is not None and last_marked:
             yield last
 
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(kept, KEYS)
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(kept, rows.schema)
 
 
 def return_to_blocks(blocks: DataFrame, rows: DataFrame, **columns: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import contamination, language, passages, personal_data, piece_codec, token_counts
+from salesmart.llm import contamination, language, passages, personal_data, piece_codec, suffix_index, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,10 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its words, how many of them repeat an earlier document, and a digest of the rest."""
     cleaned = passages.remove_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its bytes, how many lie in strings that occur again, in how many runs, and a
+    digest of the rest."""
+    cleaned = suffix_index.remove_repeats(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
