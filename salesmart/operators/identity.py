@@ -4,12 +4,12 @@ a shared phone number, transitively (connected components).
 Links are never expanded into all pairs of a group. Each group of customers
 sharing a value is linked as a star to its smallest id, which keeps the edge
 count linear in the number of customers even when one mailbox is shared by a
-large share of them. Components are then found by iterative minimum-label
-propagation with pointer jumping: every customer takes the smallest label
-among itself and its neighbours, then the label of its label. Each round is a
-join and a grouped minimum; the labels are checkpointed to the shared
-checkpoint folder every round so lineage stays short and a lost executor
-only costs the current round.
+large share of them. Components are then found by alternating two steps on the
+links: every id hands its larger neighbours to its smallest one, then all its
+smaller neighbours to the smallest of them. Chains halve with each round, so
+the number of rounds grows with the logarithm of their length. The links are
+checkpointed to the shared checkpoint folder every round, so lineage stays
+short and a lost executor only costs the current round.
 """
 
 from pyspark.sql import DataFrame
@@ -40,33 +40,27 @@ def link_edges(customers: DataFrame, min_phone_digits: int = MIN_PHONE_DIGITS) -
     return both.distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label) where label is the smallest id in the node's component.
-    ``nodes`` has column id; ``edges`` has src, dst in both directions."""
-    spark = nodes.sparkSession
-    storage_root(spark)
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = edges.join(labels, edges.src == labels.id).select(
-            F.col("dst").alias("id"), F.col("label")
-        )
-        spread = labels.unionByName(from_neighbours).groupBy("id").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+    ``nodes`` has column id; ``edges`` has src, dst, in one direction or both."""
+    storage_root(nodes.sparkSession)
+    links = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    before, now = None, _fingerprint(links)
+    while now != before:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        heads = both.groupBy("src").agg(F.min("dst").alias("head")).select("src", F.least("src", "head").alias("head"))
+        handed = both.join(heads, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("head").alias("dst")).distinct()
+        smallest = handed.groupBy("src").agg(F.min("dst").alias("head"))
+        others = handed.join(smallest, "src").where("dst != head").select(F.col("dst").alias("src"), F.col("head").alias("dst"))
+        links = smallest.withColumnRenamed("head", "dst").unionByName(others).distinct().checkpoint()
+        before, now = now, _fingerprint(links)
+    labels = links.select(F.col("src").alias("id"), F.col("dst").alias("label"))
+    return nodes.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links, which end the rounds."""
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first())
 
 
 def customer_identity_clusters(customers: DataFrame) -> DataFrame:

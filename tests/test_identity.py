@@ -79,3 +79,17 @@ def test_independent_of_row_order(spark, data_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     heads = a.where("customer_id = cluster_id").count()
     assert heads == a.select("cluster_id").distinct().count()
+
+
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    # Made-up ids in one chain of 300 links, in shuffled order.
+    from salesmart.operators import identity
+
+    rounds = []
+    fingerprint = identity._fingerprint
+    monkeypatch.setattr(identity, "_fingerprint", lambda links: rounds.append(1) or fingerprint(links))
+    order = [(k * 89) % 301 for k in range(301)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    labels = identity.connected_labels(spark.range(302), edges).collect()
+    assert {r.id: r.label for r in labels} == {**dict.fromkeys(range(301), 0), 301: 301}
+    assert len(rounds) <= 14
