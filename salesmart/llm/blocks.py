@@ -24,6 +24,16 @@ KEYS = "key long, block long, low long, high long"
 LAST_ID = np.iinfo(np.int64).max
 
 
+def slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut after every row that completes ``size`` bytes of text in a column."""
+    start = done = 0
+    for row, text in enumerate(batch.column(column)):
+        done += len(text.as_buffer() or b"") if text.is_valid else 0
+        if done >= size or row == batch.num_rows - 1:
+            yield batch.slice(start, row + 1 - start)
+            start, done = row + 1, 0
+
+
 def _packed(rows: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.blocks import slices
 from salesmart.llm.hashing import Words, contains
 from salesmart.session import new_run_dir
 
@@ -99,15 +100,6 @@ def find_in_shard(texts: list[bytes], items: Benchmark) -> Iterator[tuple[int, n
         yield int(words.counts[d]), hit[words.first[d] : words.first[d + 1]], matches.get(d, [])
 
 
-def _shards(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
-    start = size = 0
-    for row, text in enumerate(batch.column(at)):
-        size += len(text.as_buffer() or b"") if text.is_valid else 0
-        if size >= SHARD_BYTES or row == batch.num_rows - 1:
-            yield batch.slice(start, row + 1 - start)
-            start, size = row + 1, 0
-
-
 def _spans(hit: np.ndarray) -> list[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]])))
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
@@ -121,7 +113,7 @@ def _look_up(docs: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
     def look_up(batches):
         benchmark = Benchmark(shared.value)
         for batch in batches:
-            for shard in _shards(batch, at):
+            for shard in slices(batch, at, SHARD_BYTES):
                 texts = [text.as_py().encode() if text.is_valid else b"" for text in shard.column(at)]
                 found = []
                 for old, (n_words, hit, matches) in zip(shard.column(before).to_pylist(), find_in_shard(texts, benchmark)):

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import contamination, language, main_text, passages, personal_data, piece_codec, suffix_index, token_counts, vector_search
+from salesmart.llm import contamination, language, main_text, near_duplicates, passages, personal_data, piece_codec, suffix_index, token_counts, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every vector whose id is divisible by 20."""
     return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its class of near duplicates and how many documents are similar to it."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
