@@ -98,7 +98,7 @@ def identify_languages(docs: DataFrame, languages: pd.DataFrame) -> DataFrame:
     letter get ``und`` and 0, and so do all texts if no language was learned; of equal
     languages the first by name wins. Columns of those names are replaced."""
     names = list(languages.index)
-    vectors = languages.to_numpy(float).reshape(len(names), -1)
+    vectors = languages.to_numpy(float).reshape(len(names), DIMENSIONS)
     vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     docs = docs.drop("lang_pred", "score")
     at = docs.columns.index("text")

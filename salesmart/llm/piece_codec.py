@@ -83,6 +83,9 @@ class PieceCodec:
     def _ids_text(self, part: str) -> str:
         return ",".join(map(str, self._encode_part(part)))
 
+    def _text_of(self, part: str) -> str:
+        return self.cached[part] if len(part) <= CACHE_CHARS else self._ids_text(part)
+
     def _parts(self, text: str) -> Iterator[list[str]]:
         text = " " + text.replace(MARK, " ") if text else ""
         at = 0
@@ -94,7 +97,8 @@ class PieceCodec:
 
     def encode(self, text: str) -> list[int]:
         """All ids of ``text``, without begin or end ids."""
-        return [i for parts in self._parts(text) for part in parts for i in self._encode_part(part)]
+        found = (self._text_of(part) for parts in self._parts(text) for part in parts)
+        return [int(i) for ids in found for i in ids.split(",")]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts in front. Each byte that
@@ -109,7 +113,7 @@ class PieceCodec:
         """Token count, SHA-256 of the comma-joined ids, SHA-256 of the text decoded from them."""
         count, ids_hash, text_hash, first = 0, hashlib.sha256(), hashlib.sha256(), True
         for parts in self._parts(text):
-            ids = ",".join([self.cached[p] if len(p) <= CACHE_CHARS else self._ids_text(p) for p in parts])
+            ids = ",".join(map(self._text_of, parts))
             ids_hash.update(("" if first else ",").encode() + ids.encode())
             tokens = ids.split(",")
             count += len(tokens)
