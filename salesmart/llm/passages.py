@@ -28,7 +28,7 @@ def _anchors(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Where anchors start, and their hashes."""
     place = np.arange(len(words.doc)) - words.first[words.doc]
     at = np.flatnonzero(np.isin(place % PERIOD, COVER) & (words.left >= ANCHOR) & (words.counts[words.doc] >= WINDOW))
-    return at, window_hashes(words.hashes, ANCHOR)[at]
+    return at, window_hashes(words.hashes, ANCHOR)[at] >> np.uint64(16)  # short keys suffice to pick out windows
 
 
 def _windows(words: Words, shared_anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +58,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 _, ids, texts = B.unpack(packed_docs)
                 words = Words(texts, WHITE)
                 at, keys = _anchors(words)
-                yield B.key_rows(block, *B.grouped(keys, ids[words.doc[at]]))
+                keys, low, high = B.grouped(keys, ids[words.doc[at]])
+                yield B.key_rows(block, keys, np.zeros_like(low), np.minimum(high - low, 1))  # all that matters is whether they differ
 
     def send_windows(batches):
         for batch in batches:
