@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions._cols import as_col
 
-CENTS = "decimal(18,2)"
+CENTS = "decimal(38,2)"
 WHOLE = "decimal(38,0)"
 
 
@@ -27,7 +27,7 @@ def round_half_away(num, den) -> Column:
     num, den = as_col(num).cast(WHOLE), as_col(den).cast(WHOLE)
     top = F.abs(num) * 2 + F.abs(den)
     bottom = F.abs(den) * 2
-    quotient = ((top - top % bottom) / bottom).cast("long")
+    quotient = ((top - top % bottom) / bottom).cast(WHOLE)
     negative = (num < 0) != (den < 0)
     signed = F.when(negative & (num != 0), -quotient).otherwise(quotient)
     return F.when(den != 0, signed)

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from salesmart.functions._cols import as_col
 
 # Exactly yyyy-MM-dd, ASCII digits only.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal number: optional sign, digits, optional fraction. No
 # thousands separators, exponents, NaN or infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # An optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Leading or trailing white space, removed before a number is read.
 OUTER_WHITESPACE = r"^\s+|\s+$"
 
@@ -50,9 +50,7 @@ def parse_money_decimal(c, scale: int = 2) -> Column:
     on its written digits (so '1.005' gives 1.01, never a binary-float 1.00).
     NULL for 'NaN', '1,299.00', 'abc', '' and the like."""
     t = _strip(c)
-    return F.when(
-        t.rlike(DECIMAL_PATTERN), F.round(t.try_cast("decimal(38,18)"), scale)
-    )
+    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(f"decimal(38,{scale})"))
 
 
 def parse_money(c) -> Column:

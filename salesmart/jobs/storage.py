@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from salesmart.jobs.inputs import FEED_TABLES, Inputs
 from salesmart.operators.marts import sort_months
 from salesmart.plans import pipeline
-from salesmart.plans.incremental import merge_recent_days
+from salesmart.plans.incremental import merge_by_landing_year
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import GOLD_TABLES
 from salesmart.session import new_run_dir
@@ -70,11 +70,10 @@ def read_monthly_revenue_for_year(spark: SparkSession, wh: Warehouse, year: str)
 
 
 def silver_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The stored silver orders after merging every landing day in order:
-    earlier days backfilled by the exact replay, the last days merged one
-    at a time into the day-partitioned table."""
+    """The stored silver orders after merging every landing day, one
+    landing year per batch, in order."""
     inp = Inputs(spark, root)
-    merge = merge_recent_days(
+    merge = merge_by_landing_year(
         spark, inp.bronze("orders"), as_of=inp.as_of("orders"), run_ts=inp.run_ts("orders"),
         with_gold=False,
     )
@@ -83,9 +82,9 @@ def silver_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_monthly_revenue_incremental(spark: SparkSession, root: str) -> DataFrame:
     """The order-grain monthly table kept current by refreshing, after each
-    merged landing day, only the months that day's orders touched."""
+    merged batch, only the months that its orders touched."""
     inp = Inputs(spark, root)
-    merge = merge_recent_days(
+    merge = merge_by_landing_year(
         spark, inp.bronze("orders"), as_of=inp.as_of("orders"), run_ts=inp.run_ts("orders")
     )
     return sort_months(merge.gold())

@@ -36,12 +36,9 @@ def rows_of_newest_file(
 ) -> DataFrame:
     """Every row of each key that came in the key's newest file.
 
-    Rows are first reduced to one per (key, file) with a hash aggregate, so
-    the window that picks the newest file sees one row per delivery of a
-    key, however many rows a delivery holds. The winners are equi-joined
-    back on (key, file); a key with a large share of the rows is split
-    across tasks by adaptive skew-join handling.
+    Ranking keeps ties, so one scan and one shuffle find all rows of that
+    file; older deliveries are dropped before the shuffle where a task sees
+    both.
     """
-    deliveries = df.select(key, *load_order).distinct()
-    newest = latest_per_key(deliveries, key, [F.desc(c) for c in load_order])
-    return df.join(newest, [key, *load_order])
+    newest_first = Window.partitionBy(key).orderBy(*[F.desc(c) for c in load_order])
+    return df.withColumn("_delivery", F.rank().over(newest_first)).where("_delivery = 1").drop("_delivery")

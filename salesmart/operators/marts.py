@@ -137,7 +137,7 @@ def priced(totals: DataFrame, products: DataFrame, attrs: Sequence[str] = ()) ->
     """Line totals per product with catalogue revenue: the price is one value
     per product, so the sum over lines of quantity x price is exactly price x
     units (NULL when either is)."""
-    revenue = (F.col("units_sold").cast("decimal(18,0)") * F.col("price").cast("decimal(18,2)")).cast(
+    revenue = (F.col("units_sold").cast("decimal(18,0)") * F.col("price").cast("decimal(38,2)")).cast(
         "double"
     )
     cols = list(dict.fromkeys(["product_id", "price", *attrs]))
@@ -176,7 +176,7 @@ def _clv(
     run_ts,
 ) -> DataFrame:
     agg = per_order_rows.groupBy("customer_id").agg(
-        F.round(F.sum(F.col("total_amount").cast("decimal(18,2)")), 2)
+        F.round(F.sum(F.col("total_amount").cast("decimal(38,2)")), 2)
         .cast("double")
         .alias("lifetime_value"),
         F.count("order_id").alias("total_orders"),

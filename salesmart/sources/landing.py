@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.schemas import FILE_SCHEMAS
+from salesmart.sources.tables import SchemaMismatch, compare_schemas
 
 
 # CSV reading that keeps NULL and empty text apart: an unquoted empty field
 # is NULL, a quoted "" is empty text. Spark treats both as NULL unless the
-# NULL marker is something that never occurs in the data.
-CSV_TEXT_OPTIONS = {"header": "true", "nullValue": "\u0000", "emptyValue": ""}
+# NULL marker is something that never occurs in the data. Quotes inside a quoted
+# value are doubled, such a value may hold line breaks, and a file whose header
+# differs from the declared columns fails instead of being read by position.
+CSV_TEXT_OPTIONS = {
+    "header": "true",
+    "nullValue": "\u0000",
+    "emptyValue": "",
+    "escape": '"',
+    "multiLine": "true",
+    "enforceSchema": "false",
+}
+FILE_COLUMNS = ("source_file", "landed_at")
 
 
 def _with_file_columns(df: DataFrame) -> DataFrame:
@@ -36,7 +47,8 @@ def read_landed_csv(
 ) -> DataFrame:
     """Headed CSV files under ``schema``; no inference, so text such as
     '007' or '+91 98' keeps every character. Quoted empty text stays empty,
-    an empty unquoted field is NULL."""
+    an empty unquoted field is NULL. A feed without line breaks inside values
+    can pass ``multiLine="false"``, which lets Spark split its files."""
     reader = spark.read.schema(schema).options(**CSV_TEXT_OPTIONS)
     for k, v in options.items():
         reader = reader.option(k, v)
@@ -69,8 +81,13 @@ def read_landing_table(spark: SparkSession, path: str, schema: StructType | None
 def bronze_from_landing(landed: DataFrame, source_name: str) -> DataFrame:
     """Bronze rows of a feed: the payload unchanged (NULL stays NULL, empty
     text stays empty, exact repeats kept) plus ``_ingestion_timestamp`` (when
-    the file landed), ``_source_file`` and ``_source_name``."""
+    the file landed), ``_source_file`` and ``_source_name``. Raises when the
+    landed columns are not the declared ones, before anything is written."""
     schema = FILE_SCHEMAS[source_name]
+    payload = StructType([f for f in landed.schema.fields if f.name not in FILE_COLUMNS])
+    differences = [d for d in compare_schemas(schema, payload) if d[3] != "same"]
+    if differences:
+        raise SchemaMismatch(differences)
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     return landed.select(
         *cols,

@@ -120,9 +120,8 @@ def overwrite_table(
         keys = [*partition_by, *cluster_by]
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     elif partition_by:
-        # One writer per partition value keeps the file count low; only used
-        # for tables whose partitions are small (one row per month, top k).
-        out = out.repartition(*partition_by)
+        # Few files per partition value, and several writers for a large one.
+        out = out.hint("rebalance", *partition_by)
 
     def write(d):
         w = d.write.format(fmt).mode("overwrite")

@@ -9,7 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.functions.money import exact_sum, growth_pct, money_mean
+from salesmart.functions.parsing import parse_money
 from salesmart.plans.pipeline import bronze_ingest
+from salesmart.schemas import FILE_SCHEMAS
+from salesmart.sources.landing import bronze_from_landing, read_landed_csv
 from salesmart.sources.tables import SchemaMismatch, append_table
 
 
@@ -98,3 +102,32 @@ def test_schema_comparison_is_case_sensitive_and_ordered():
     ]
     assert not schema_accepts(rows)
     assert schema_accepts(compare_schemas(stored, T.StructType(stored.fields[1:])))
+
+
+def test_quotes_line_breaks_and_backslashes_stay(spark, tmp_path):
+    # Made-up customers whose names hold everything that CSV has to quote.
+    names = ['Ann "Bo" Lee', "two\nlines", "back\\", "a,b", ""]
+    header = "customer_id,email,full_name,phone,country_code\n"
+    lines = [f'C{k},e@x,"{n.replace(chr(34), chr(34) * 2)}",1,IN\n' for k, n in enumerate(names)]
+    (tmp_path / "c.csv").write_text(header + "".join(lines))
+    rows = read_landed_csv(spark, str(tmp_path), FILE_SCHEMAS["customers"]).orderBy("customer_id").collect()
+    assert [(r.full_name, r.phone, r.country_code) for r in rows] == [(n, "1", "IN") for n in names]
+
+
+def test_files_with_other_columns_are_refused(spark, tmp_path):
+    (tmp_path / "c.csv").write_text("email,customer_id,full_name,phone,country_code\ne@x,C1,n,1,IN\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_landed_csv(spark, str(tmp_path), FILE_SCHEMAS["customers"]).collect()
+    table = spark.createDataFrame([("o", "p", 1.5, "x", "f", None)], "order_id string, product_id string, quantity double, more string, source_file string, landed_at timestamp")
+    with pytest.raises(SchemaMismatch):
+        bronze_from_landing(table, "order_items")
+
+
+def test_very_large_amounts(spark):
+    # Made-up amounts far beyond what a 64-bit number of cents holds.
+    amounts = spark.createDataFrame([("1" + "0" * 17,), ("1" + "0" * 21,), ("3\n",), ("1.005",)], "t string")
+    parsed = [r[0] for r in amounts.select(parse_money("t")).collect()]
+    assert parsed == [1e17, 1e21, 3.0, 1.01]
+    total = amounts.select(parse_money("t").alias("m")).agg(exact_sum("m"), money_mean("m")).first()
+    assert total[0] == 1.0001e21 and abs(total[1] - 1.0001e21 / 4) < 1e6
+    assert spark.range(1).select(growth_pct(F.lit(3e17), F.lit(1e17))).first()[0] == 200.0
