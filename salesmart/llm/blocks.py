@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from salesmart.session import new_run_dir
 
 BLOCK_BYTES = 4 << 20
+#: Blocks are written once and moved twice, so they are packed tightly.
+COMPRESSION = 9
 KEYS = "key long, block long, low long, high long"
 #: Stands for a null doc_id: such a document comes after all others.
 LAST_ID = np.iinfo(np.int64).max
@@ -36,7 +38,7 @@ def slices(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordB
 
 def _packed(rows: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", COMPRESSION))) as writer:
         writer.write_table(rows.combine_chunks())
     return sink.getvalue().to_pybytes()
 
@@ -107,14 +109,15 @@ def _by_key(rows: DataFrame, look: Callable[..., np.ndarray]) -> DataFrame:
 
 
 def first_elsewhere(rows: DataFrame) -> DataFrame:
-    """Rows whose key also has a value below their ``high``; ``low`` becomes the key's least value."""
+    """Rows whose key also has a value below their greatest one, which is ``low + high``; ``low``
+    becomes the key's least value."""
 
     def look(key, low, high, carried):
         new = np.concatenate([[key[0] != carried.get("key")], key[1:] != key[:-1]])
         first = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
         least = np.where(first < 0, carried.get("least", 0), low[np.maximum(first, 0)])
         carried.update(key=key[-1], least=least[-1])
-        return high > least, least
+        return low + high > least, least
 
     return _by_key(rows, look)
 

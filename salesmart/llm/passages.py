@@ -69,7 +69,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                     _, ids, texts = B.unpack(batch["docs"][row].as_py())
                     words = Words(texts, WHITE)
                     at, keys = _windows(words, anchors.view(np.uint64))
-                    yield B.key_rows(batch["block"][row].as_py(), *B.grouped(keys, ids[words.doc[at]]))
+                    keys, low, high = B.grouped(keys, ids[words.doc[at]])
+                    yield B.key_rows(batch["block"][row].as_py(), keys, low, high - low)  # mostly 0, which packs well
 
     def remove(batches):
         for batch in batches:
