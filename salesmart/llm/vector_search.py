@@ -108,7 +108,10 @@ class Best:
         others, essential = terms[:split], terms[split:]
         scores = queries[:, essential] @ vectors[:, essential].T
         scores[self.places[:, None] == places] = -np.inf
-        query, row = np.nonzero(scores + bounds[:, others].sum(axis=1)[:, None] >= np.maximum(self.least, -1e300)[:, None])
+        least = np.maximum(self.least, -1e300)
+        if not split and len(ids) >= self.k:  # whole scores: this shard's own best rule out the rest
+            least = np.maximum(least, np.partition(scores, -self.k, axis=1)[:, -self.k])
+        query, row = np.nonzero(scores + bounds[:, others].sum(axis=1)[:, None] >= least[:, None])
         score = scores[query, row] + np.einsum("ij,ij->i", queries[query][:, others], vectors[row][:, others])
         self._keep(query, ids[row], score)
 
