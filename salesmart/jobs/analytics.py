@@ -9,16 +9,17 @@ from salesmart.operators import marts
 from salesmart.operators import products as pr
 from salesmart.operators import reconcile as rc
 from salesmart.operators import revenue as rv
+from salesmart.operators.history import product_price_history
 
 
 def _order_grain_clv(inp: Inputs) -> DataFrame:
     return marts.customer_clv_order_grain(
-        inp.orders, inp.customers, run_ts=inp.run_ts("orders", "customers")
+        inp.orders, inp.customers, run_ts=inp.run_ts
     )
 
 
 def _order_grain_monthly(inp: Inputs) -> DataFrame:
-    return marts.monthly_revenue_order_grain(inp.orders, run_ts=inp.run_ts("orders"))
+    return marts.monthly_revenue_order_grain(inp.orders, run_ts=inp.run_ts)
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +30,7 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and monetary scores per customer."""
     inp = Inputs(spark, root)
-    return cu.customer_rfm(inp.orders, as_of=inp.as_of("orders"))
+    return cu.customer_rfm(inp.orders, as_of=inp.as_of)
 
 
 def new_vs_returning_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +41,7 @@ def new_vs_returning_by_month(spark: SparkSession, root: str) -> DataFrame:
 def lapsed_customers(spark: SparkSession, root: str, lapse_days: int = 180) -> DataFrame:
     """Customers whose last order is older than the lapse window."""
     inp = Inputs(spark, root)
-    return cu.lapsed_customers(inp.orders, inp.customers, as_of=inp.as_of("orders"), lapse_days=lapse_days)
+    return cu.lapsed_customers(inp.orders, inp.customers, as_of=inp.as_of, lapse_days=lapse_days)
 
 
 def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -204,3 +205,32 @@ def returns_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
     """Share of each product's units on returned or cancelled orders."""
     inp = Inputs(spark, root)
     return pr.returns_rate_by_product(inp.items, inp.orders)
+
+
+def customer_segment_migration_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Moves between yearly value segments per country, with the value gained or lost."""
+    inp = Inputs(spark, root)
+    return cu.segment_migration_by_country(inp.orders, inp.customers)
+
+
+def unified_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One record per person over all their customer ids."""
+    inp = Inputs(spark, root)
+    return cu.unified_customers(identity.customer_identity_clusters(inp.customers), inp.customers, inp.orders)
+
+
+def product_revenue_at_sale_price(spark: SparkSession, root: str) -> DataFrame:
+    """Product revenue at the prices of the order days and at today's."""
+    inp = Inputs(spark, root)
+    return pr.product_revenue_at_sale_price(inp.items, inp.orders, product_price_history(inp.bronze("products")))
+
+
+def repeat_purchase_interval_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Median days between repeat purchases per category."""
+    inp = Inputs(spark, root)
+    return pr.repeat_purchase_interval_by_category(inp.orders, inp.items, inp.products)
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue as known at each month's close, and as restated since."""
+    return rv.month_close_restatement(Inputs(spark, root).bronze("orders"))

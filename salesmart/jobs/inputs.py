@@ -1,14 +1,15 @@
 """Loading the landing tables and the layers built from them."""
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesmart.functions import utc_date
 from salesmart.schemas import landing_schema
 from salesmart.operators import silver as sv
+from salesmart.session import as_timestamp_col
 from salesmart.sources.landing import bronze_from_landing, read_landing_table
 
 FEED_TABLES = {
@@ -22,10 +23,12 @@ FEED_TABLES = {
 @dataclass
 class Inputs:
     """Lazy DataFrames of every layer over one landing folder. Nothing is
-    read until an action runs; Spark prunes what a job does not use."""
+    read until an action runs; Spark prunes what a job does not use. ``at`` is
+    the run time, now unless given; a past time repeats an earlier run."""
 
     spark: SparkSession
     root: str
+    at: str | datetime | None = None
 
     def landed(self, feed: str) -> DataFrame:
         path = f"{self.root.rstrip('/')}/{FEED_TABLES[feed]}.parquet"
@@ -34,45 +37,28 @@ class Inputs:
     def bronze(self, feed: str) -> DataFrame:
         return bronze_from_landing(self.landed(feed), feed)
 
-    @cached_property
-    def _latest_landings(self) -> dict[str, int | None]:
-        """Latest landing time of every feed, in microseconds since the
-        epoch: one small job, four values brought back."""
-        parts = [
-            self.landed(f).agg(F.max(F.unix_micros(F.col("landed_at").cast("timestamp"))).alias("m"))
-            .select(F.lit(f).alias("feed"), "m")
-            for f in FEED_TABLES
-        ]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return {r.feed: r.m for r in union.collect()}
-
-    def run_ts(self, *feeds: str) -> Column:
-        """The logical run time: the latest landing of the given feeds."""
-        known = [self._latest_landings[f] for f in (feeds or tuple(FEED_TABLES))]
-        known = [m for m in known if m is not None]
-        if not known:
-            return F.lit(None).cast("timestamp")
-        return F.timestamp_micros(F.lit(max(known)))
+    @property
+    def run_ts(self) -> Column:
+        """The time that tables are stamped with."""
+        return as_timestamp_col(self.at)
 
-    def as_of(self, *feeds: str) -> Column:
-        return utc_date(self.run_ts(*feeds))
+    @property
+    def as_of(self) -> Column:
+        """The UTC day that ages are counted to."""
+        return utc_date(self.run_ts)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return sv.silver_orders(
-            self.bronze("orders"), as_of=self.as_of("orders"), run_ts=self.run_ts("orders")
-        )
+        return sv.silver_orders(self.bronze("orders"), as_of=self.as_of, run_ts=self.run_ts)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return sv.silver_customers(self.bronze("customers"), run_ts=self.run_ts("customers"))
+        return sv.silver_customers(self.bronze("customers"), run_ts=self.run_ts)
 
     @cached_property
     def products(self) -> DataFrame:
-        return sv.silver_products(self.bronze("products"), run_ts=self.run_ts("products"))
+        return sv.silver_products(self.bronze("products"), run_ts=self.run_ts)
 
     @cached_property
     def items(self) -> DataFrame:
-        return sv.silver_order_items(self.bronze("order_items"), run_ts=self.run_ts("order_items"))
+        return sv.silver_order_items(self.bronze("order_items"), run_ts=self.run_ts)

@@ -18,8 +18,8 @@ def _warehouse_with_gold(spark: SparkSession, root: str, name: str) -> tuple[War
     inp = Inputs(spark, root)
     wh = Warehouse(new_run_dir(spark, name))
     pipeline.ingest_bronze({f: inp.landed(f) for f in FEED_TABLES}, wh)
-    pipeline.build_silver(spark, wh, as_of=inp.as_of(), run_ts=inp.run_ts())
-    pipeline.build_gold(spark, wh, run_ts=inp.run_ts())
+    pipeline.build_silver(spark, wh, as_of=inp.as_of, run_ts=inp.run_ts)
+    pipeline.build_gold(spark, wh, run_ts=inp.run_ts)
     return wh, inp
 
 
@@ -27,7 +27,7 @@ def full_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     wh = Warehouse(new_run_dir(spark, "full-refresh"))
     return pipeline.full_refresh(
-        spark, {f: inp.landed(f) for f in FEED_TABLES}, wh, as_of=inp.as_of(), run_ts=inp.run_ts()
+        spark, {f: inp.landed(f) for f in FEED_TABLES}, wh, as_of=inp.as_of, run_ts=inp.run_ts
     )
 
 
@@ -74,7 +74,7 @@ def silver_orders_upsert(spark: SparkSession, root: str) -> DataFrame:
     landing year per batch, in order."""
     inp = Inputs(spark, root)
     merge = merge_by_landing_year(
-        spark, inp.bronze("orders"), as_of=inp.as_of("orders"), run_ts=inp.run_ts("orders"),
+        spark, inp.bronze("orders"), as_of=inp.as_of, run_ts=inp.run_ts,
         with_gold=False,
     )
     return merge.silver()
@@ -85,6 +85,6 @@ def gold_monthly_revenue_incremental(spark: SparkSession, root: str) -> DataFram
     merged batch, only the months that its orders touched."""
     inp = Inputs(spark, root)
     merge = merge_by_landing_year(
-        spark, inp.bronze("orders"), as_of=inp.as_of("orders"), run_ts=inp.run_ts("orders")
+        spark, inp.bronze("orders"), as_of=inp.as_of, run_ts=inp.run_ts
     )
     return sort_months(merge.gold())

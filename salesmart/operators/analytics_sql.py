@@ -4,12 +4,16 @@ reconciliation analyses, composed from the silver DuckDB queries."""
 from salesmart.functions.sql_fragments import (
     exact_sum,
     growth,
+    iso_date,
     mean,
+    money,
     ratio_cents,
     sum_of_products,
     sum_or_zero,
+    utc,
     utc_date,
 )
+from salesmart.operators.history_sql import PRODUCT_PRICE_HISTORY_SQL
 from salesmart.operators.marts_sql import (
     ENRICHED_CTE,
     GOLD_CUSTOMER_CLV_ORDER_GRAIN_SQL,
@@ -17,7 +21,7 @@ from salesmart.operators.marts_sql import (
     SILVER_CTES,
 )
 
-AS_OF = utc_date("(SELECT max(landed_at) FROM raw_orders)")
+AS_OF = utc_date("now()")
 DATED = "(SELECT * FROM silver_orders WHERE order_date IS NOT NULL)"
 
 CUSTOMER_COHORT_RETENTION_SQL = f"""
@@ -338,3 +342,77 @@ g AS (
   FROM l GROUP BY product_id
 )
 SELECT *, CASE WHEN units <> 0 THEN (returned_units + cancelled_units) / units END AS return_rate FROM g"""
+
+CUSTOMER_SEGMENT_MIGRATION_BY_COUNTRY_SQL = f"""
+WITH {SILVER_CTES},
+y AS (
+  SELECT customer_id, year(order_date) AS year, coalesce(sum(CAST(total_amount AS DECIMAL(18,2))), 0) AS value
+  FROM {DATED} d GROUP BY ALL
+), s AS (
+  SELECT *, CASE WHEN value >= 10000 THEN 'PLATINUM' WHEN value >= 5000 THEN 'GOLD'
+    WHEN value >= 1000 THEN 'SILVER' ELSE 'BRONZE' END AS segment FROM y
+), p AS (
+  SELECT coalesce(a.customer_id, n.customer_id) AS customer_id, coalesce(a.year, n.year - 1) AS from_year,
+    a.segment AS from_segment, n.segment AS to_segment, coalesce(a.value, 0) AS x, coalesce(n.value, 0) AS z
+  FROM s a FULL JOIN s n ON n.customer_id = a.customer_id AND n.year = a.year + 1
+)
+SELECT c.country_code, CAST(from_year AS VARCHAR) AS from_year, from_segment, to_segment, count(*) AS customers,
+  CAST(sum(x) AS DOUBLE) AS from_value, CAST(sum(z) AS DOUBLE) AS to_value, CAST(sum(z) - sum(x) AS DOUBLE) AS value_change
+FROM p LEFT JOIN silver_customers c USING (customer_id)
+WHERE from_year >= (SELECT min(year) FROM s) AND from_year < (SELECT max(year) FROM s) GROUP BY ALL"""
+
+PRODUCT_REVENUE_AT_SALE_PRICE_SQL = f"""
+WITH {SILVER_CTES}, h AS ({PRODUCT_PRICE_HISTORY_SQL}),
+l AS (SELECT i.product_id, i.quantity, o.order_date FROM silver_order_items i JOIN {DATED} o USING (order_id)),
+d AS (
+  SELECT k.product_id, k.order_date, h.price
+  FROM (SELECT DISTINCT product_id, order_date FROM l) k JOIN h USING (product_id)
+  QUALIFY row_number() OVER (PARTITION BY k.product_id, k.order_date ORDER BY
+    CASE WHEN CAST(valid_from AS DATE) <= k.order_date THEN valid_from END DESC NULLS LAST, valid_from) = 1
+), g AS (
+  SELECT l.product_id, CAST(sum(l.quantity) AS BIGINT) AS units,
+    {sum_of_products('l.quantity', 'd.price')} AS revenue_at_sale_price,
+    {sum_of_products('l.quantity', 'h.price')} AS revenue_at_current_price
+  FROM l JOIN d ON d.product_id = l.product_id AND d.order_date = l.order_date
+  JOIN h ON h.product_id = l.product_id AND h.is_current GROUP BY l.product_id
+)
+SELECT *, CAST(CAST(revenue_at_sale_price AS DECIMAL(18,2)) - CAST(revenue_at_current_price AS DECIMAL(18,2)) AS DOUBLE) AS difference
+FROM g"""
+
+REPEAT_PURCHASE_INTERVAL_BY_CATEGORY_SQL = f"""
+WITH {SILVER_CTES},
+b AS (
+  SELECT DISTINCT p.category, o.customer_id, o.order_id, o.order_date
+  FROM silver_order_items i JOIN silver_products p USING (product_id) JOIN {DATED} o USING (order_id)
+  WHERE p.category IS NOT NULL
+), g AS (
+  SELECT category, customer_id,
+    order_date - lag(order_date) OVER (PARTITION BY category, customer_id ORDER BY order_date) AS days FROM b
+)
+SELECT category, count(*) AS repeat_purchases, count(DISTINCT customer_id) AS repeat_customers, median(days) AS median_days
+FROM g WHERE days IS NOT NULL GROUP BY category"""
+
+# Every close chooses the versions afresh from the rows landed before it.
+MONTH_CLOSE_RESTATEMENT_SQL = f"""
+WITH {SILVER_CTES},
+v AS (
+  SELECT *, {iso_date('order_date')} AS day, {money('total_amount')} AS amount FROM raw_orders
+  WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_date IS NOT NULL AND total_amount IS NOT NULL
+), m AS (SELECT DISTINCT date_trunc('month', day) AS month FROM v WHERE day IS NOT NULL),
+w AS (
+  SELECT m.month, v.day, v.amount FROM m JOIN v ON {utc('v.landed_at')} < m.month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m.month, v.order_id ORDER BY landed_at DESC, source_file DESC,
+    customer_id DESC, product_id DESC NULLS LAST, order_date DESC, total_amount DESC, status DESC NULLS LAST,
+    quantity DESC NULLS LAST) = 1
+), c AS (
+  SELECT month, {exact_sum('amount')} AS closed_revenue, count(*) AS closed_orders
+  FROM w WHERE date_trunc('month', day) = month GROUP BY month
+), f AS (
+  SELECT date_trunc('month', order_date) AS month, {exact_sum('total_amount')} AS final_revenue, count(*) AS final_orders
+  FROM {DATED} o GROUP BY ALL
+)
+SELECT strftime(month, '%Y') AS order_year, strftime(month, '%m') AS order_month, closed_revenue,
+  coalesce(closed_orders, 0) AS closed_orders, final_revenue, coalesce(final_orders, 0) AS final_orders,
+  CAST(CAST(coalesce(final_revenue, 0) AS DECIMAL(18,2)) - CAST(coalesce(closed_revenue, 0) AS DECIMAL(18,2)) AS DOUBLE) AS restated,
+  {growth('coalesce(final_revenue, 0)', 'closed_revenue')} AS restated_pct
+FROM c FULL JOIN f USING (month)"""

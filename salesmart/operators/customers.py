@@ -253,3 +253,62 @@ def customer_segment_migration(
         F.coalesce("from_segment", F.lit(absent)).alias("from_segment"),
         F.coalesce("to_segment", F.lit(absent)).alias("to_segment"),
     ).agg(F.count(F.lit(1)).alias("customers"))
+
+
+def segment_migration_by_country(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """How customers of each country move between value segments from one
+    calendar year to the next, and the value gained or lost. A year without
+    orders has no segment and the value 0."""
+    yearly = dated(orders).groupBy("customer_id", F.year("order_date").alias("year")).agg(
+        F.coalesce(F.sum(F.col("total_amount").cast(CENTS)), F.lit(0)).alias("value")
+    ).withColumn("segment", at_least_tiers("value", CLV_SEGMENT_BOUNDS, CLV_SEGMENT_LABELS))
+    span = yearly.agg(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    # Each year's value stands at the start of one pair of years and at the end of another.
+    pairs = yearly.select(
+        "customer_id",
+        F.explode(
+            F.array(
+                F.struct(F.col("year").alias("from_year"), F.col("segment").alias("a"), F.col("value").alias("x"), F.lit(None).cast("string").alias("b"), F.lit(None).cast(CENTS).alias("y")),
+                F.struct((F.col("year") - 1).alias("from_year"), F.lit(None).cast("string").alias("a"), F.lit(None).cast(CENTS).alias("x"), F.col("segment").alias("b"), F.col("value").alias("y")),
+            )
+        ).alias("p"),
+    ).select("customer_id", "p.*")
+    moves = (
+        pairs.where(F.col("from_year").between(span.select("lo").scalar(), span.select("hi").scalar() - 1))
+        .groupBy("customer_id", "from_year")
+        .agg(*(F.max(c).alias(c) for c in ("a", "b", "x", "y")))
+    )
+    sums = moves.join(customers.select("customer_id", "country_code"), "customer_id", "left").groupBy(
+        "country_code", F.format_string("%04d", "from_year").alias("from_year"), F.col("a").alias("from_segment"), F.col("b").alias("to_segment")
+    ).agg(
+        F.count("*").alias("customers"),
+        F.coalesce(F.sum("x"), F.lit(0).cast(CENTS)).alias("x"),
+        F.coalesce(F.sum("y"), F.lit(0).cast(CENTS)).alias("y"),
+    )
+    return sums.select(
+        "country_code", "from_year", "from_segment", "to_segment", "customers",
+        F.col("x").cast("double").alias("from_value"),
+        F.col("y").cast("double").alias("to_value"),
+        (F.col("y") - F.col("x")).cast("double").alias("value_change"),
+    )
+
+
+def unified_customers(clusters: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One record per person, that is per cluster of linked customer ids: the
+    contact details that landed last, and the orders of all the ids."""
+    details = ("email", "full_name", "phone", "country_code")
+    per_customer = orders.groupBy("customer_id").agg(
+        F.count("*").alias("n"), F.sum(F.col("total_amount").cast(CENTS)).alias("value")
+    )
+    newest = F.min(F.struct((-F.unix_micros("_ingestion_timestamp")).alias("age"), "customer_id", *details))
+    people = clusters.join(customers, "customer_id").join(per_customer, "customer_id", "left").groupBy("cluster_id").agg(
+        F.sort_array(F.collect_list("customer_id")).alias("customer_ids"),
+        newest.alias("newest"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total_orders"),
+        F.sum("value").alias("value"),
+    )
+    return people.select(
+        "cluster_id", "customer_ids", *(f"newest.{c}" for c in details), "total_orders",
+        F.col("value").cast("double").alias("lifetime_value"),
+        at_least_tiers("value", CLV_SEGMENT_BOUNDS, CLV_SEGMENT_LABELS).alias("clv_segment"),
+    )

@@ -3,9 +3,7 @@ composed from the silver DuckDB queries."""
 
 from salesmart.functions.sql_fragments import exact_sum, growth, mean, sum_of_products
 from salesmart.operators.silver_sql import (
-    CLOCK_ALL_SQL,
-    CLOCK_ORDERS_CUSTOMERS_SQL,
-    CLOCK_ORDERS_SQL,
+    RUN_TIME,
     SILVER_CUSTOMERS_SQL,
     SILVER_ORDER_ITEMS_SQL,
     SILVER_ORDERS_SQL,
@@ -47,10 +45,10 @@ ORDER BY order_year NULLS FIRST, order_month NULLS FIRST"""
 
 
 GOLD_MONTHLY_REVENUE_SQL = (
-    f"WITH {SILVER_CTES}, {ENRICHED_CTE} {_monthly('enriched', CLOCK_ALL_SQL)}"
+    f"WITH {SILVER_CTES}, {ENRICHED_CTE} {_monthly('enriched', RUN_TIME)}"
 )
 GOLD_MONTHLY_REVENUE_ORDER_GRAIN_SQL = (
-    f"WITH {SILVER_CTES} {_monthly('silver_orders', CLOCK_ORDERS_SQL)}"
+    f"WITH {SILVER_CTES} {_monthly('silver_orders', RUN_TIME)}"
 )
 
 PRODUCT_SALES_CTE = f"""
@@ -69,7 +67,7 @@ SELECT * FROM (
   SELECT s.product_id, p.product_name, p.category, p.price_tier, s.units_sold,
     s.product_revenue, s.order_count,
     CAST(rank() OVER (ORDER BY s.product_revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank,
-    {CLOCK_ALL_SQL} AS _gold_timestamp
+    {RUN_TIME} AS _gold_timestamp
   FROM product_sales s LEFT JOIN silver_products p ON s.product_id = p.product_id
 ) WHERE revenue_rank <= {k}"""
 
@@ -92,9 +90,9 @@ FROM (
 ) a LEFT JOIN silver_customers c ON a.customer_id = c.customer_id"""
 
 
-GOLD_CUSTOMER_CLV_SQL = f"WITH {SILVER_CTES}, {ENRICHED_CTE} {_clv('enriched', CLOCK_ALL_SQL)}"
+GOLD_CUSTOMER_CLV_SQL = f"WITH {SILVER_CTES}, {ENRICHED_CTE} {_clv('enriched', RUN_TIME)}"
 GOLD_CUSTOMER_CLV_ORDER_GRAIN_SQL = (
-    f"WITH {SILVER_CTES} {_clv('silver_orders', CLOCK_ORDERS_CUSTOMERS_SQL)}"
+    f"WITH {SILVER_CTES} {_clv('silver_orders', RUN_TIME)}"
 )
 
 TOP_CATEGORY_SQL = f"""

@@ -8,7 +8,9 @@ descriptive columns are joined back afterwards, on one row per product.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions import money_mean, sum_of_products
+from salesmart.functions import money_mean, sum_of_products, utc_date
+from salesmart.functions.money import CENTS
+from salesmart.operators.customers import dated
 from salesmart.operators.marts import line_totals, lines_with_orders, priced
 
 
@@ -218,3 +220,57 @@ def returns_rate_by_product(items: DataFrame, orders: DataFrame) -> DataFrame:
             (F.col("returned_units") + F.col("cancelled_units")) / F.col("units"),
         ),
     )
+
+
+def product_revenue_at_sale_price(items: DataFrame, orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each product's sales at the list price of the order day, and at today's.
+    ``prices`` are the periods of ``product_price_history``; sales before the
+    first one take its price. Lines are summed per product and day before they
+    meet the prices, so a best seller brings one row per day."""
+    days = dated(orders).select("order_id", "order_date")
+    sold = items.join(days, "order_id").groupBy("product_id", "order_date").agg(F.sum("quantity").alias("quantity"))
+    by_time = Window.partitionBy("product_id").orderBy("valid_from")
+    periods = prices.select(
+        "product_id",
+        F.col("price").alias("sale_price"),
+        F.when(F.row_number().over(by_time) > 1, utc_date("valid_from")).alias("since"),
+        utc_date("valid_to").alias("until"),
+    )
+    today = prices.where("is_current").select("product_id", F.col("price").alias("current_price"))
+    in_force = (F.col("since").isNull() | (F.col("since") <= F.col("order_date"))) & (
+        F.col("until").isNull() | (F.col("order_date") < F.col("until"))
+    )
+    sums = sold.join(periods, "product_id").where(in_force).join(today, "product_id").groupBy("product_id").agg(
+        F.sum("quantity").alias("units"),
+        sum_of_products("quantity", "sale_price").alias("revenue_at_sale_price"),
+        sum_of_products("quantity", "current_price").alias("revenue_at_current_price"),
+    )
+    difference = F.col("revenue_at_sale_price").cast(CENTS) - F.col("revenue_at_current_price").cast(CENTS)
+    return sums.withColumn("difference", difference.cast("double"))
+
+
+def repeat_purchase_interval_by_category(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Median days between a customer's consecutive purchases in a category. An
+    order is one purchase in each category among its lines. Purchases are
+    counted per day first: those of one day are 0 days apart, and only days
+    are put in order."""
+    categories = products.where(F.col("category").isNotNull()).select("product_id", "category")
+    bought = items.join(categories, "product_id").select("order_id", "category").distinct()
+    daily = bought.join(dated(orders), "order_id").groupBy("category", "customer_id", "order_date").agg(F.count("*").alias("n"))
+    before = F.lag("order_date").over(Window.partitionBy("category", "customer_id").orderBy("order_date"))
+    gaps = daily.withColumn("days", F.date_diff("order_date", before)).select(
+        "category",
+        "customer_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("times")),
+                F.struct("days", F.when(F.col("days").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("times")),
+            )
+        ).alias("gap"),
+    ).select("category", "customer_id", "gap.*").where("times > 0")
+    customers = gaps.select("category", "customer_id").distinct().groupBy("category").agg(F.count("*").alias("repeat_customers"))
+    lengths = gaps.groupBy("category", "days").agg(F.sum("times").alias("times"))
+    medians = lengths.groupBy("category").agg(
+        F.sum("times").alias("repeat_purchases"), F.percentile("days", 0.5, F.col("times")).alias("median_days")
+    )
+    return medians.join(customers, "category").select("category", "repeat_purchases", "repeat_customers", "median_days")

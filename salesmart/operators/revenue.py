@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import exact_sum, growth_pct, money_mean, money_sum_or_zero
 from salesmart.functions.money import CENTS, ratio_to_cents
+from salesmart.functions.parsing import parse_iso_date, parse_money, utc_date
 from salesmart.operators.customers import dated
+from salesmart.operators.dedup import latest_per_key, version_ordering
+from salesmart.operators.silver import ORDER_REQUIRED, require_fields
 
 
 def daily_revenue(orders: DataFrame) -> DataFrame:
@@ -168,3 +171,35 @@ def approx_clv_quantiles(clv: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
         "customers",
         F.col("z.approx_value").alias("approx_value"),
     )
+
+
+def month_close_restatement(bronze: DataFrame) -> DataFrame:
+    """Each month's order revenue as known when the month closed, at the first
+    instant of the next one, and now. Every version of an order holds from its
+    landing until the next one, so one pass finds the version in force at each
+    close."""
+    rest = ("customer_id", "product_id", "order_date", "total_amount", "status", "quantity")
+    valid = require_fields(bronze, ORDER_REQUIRED)
+    landed = latest_per_key(valid, ["order_id", "_ingestion_timestamp"], version_ordering(rest, load_order=("_source_file",)))
+    until = F.lead("_ingestion_timestamp").over(Window.partitionBy("order_id").orderBy("_ingestion_timestamp"))
+    versions = landed.select(
+        parse_iso_date("order_date").alias("day"),
+        parse_money("total_amount").alias("total_amount"),
+        utc_date("_ingestion_timestamp").alias("since"),
+        utc_date(until).alias("until"),
+    ).where(F.col("day").isNotNull())
+    next_month = F.add_months(F.trunc("day", "month"), 1)
+    now = F.col("until").isNull()
+    at_close = (F.col("since") < next_month) & (now | (F.col("until") >= next_month))
+    months = versions.groupBy(
+        F.date_format("day", "yyyy").alias("order_year"), F.date_format("day", "MM").alias("order_month")
+    ).agg(
+        exact_sum(F.when(at_close, F.col("total_amount"))).alias("closed_revenue"),
+        F.count_if(at_close).alias("closed_orders"),
+        exact_sum(F.when(now, F.col("total_amount"))).alias("final_revenue"),
+        F.count_if(now).alias("final_orders"),
+    ).where("closed_orders > 0 or final_orders > 0")
+    final, closed = (F.coalesce(c, F.lit(0.0)) for c in ("final_revenue", "closed_revenue"))
+    return months.withColumn("restated", (final.cast(CENTS) - closed.cast(CENTS)).cast("double")).withColumn(
+        "restated_pct", growth_pct(final, "closed_revenue")
+    )

@@ -26,10 +26,7 @@ BRONZE_PRODUCTS_SQL = _bronze(
 )
 
 
-def _clock(*tables: str) -> str:
-    parts = [f"(SELECT max(landed_at) FROM {t})" for t in tables]
-    inner = parts[0] if len(parts) == 1 else f"greatest({', '.join(parts)})"
-    return utc(inner)
+RUN_TIME = utc("now()")
 
 
 def silver_orders_sql(where: str = "TRUE") -> str:
@@ -54,11 +51,11 @@ WITH b AS (
 )
 SELECT order_id, customer_id, product_id, order_date, total_amount, status, quantity,
   strftime(order_date, '%Y') AS order_year, strftime(order_date, '%m') AS order_month,
-  CAST(date_diff('day', order_date, {utc_date('(SELECT max(landed_at) FROM raw_orders)')}) AS INTEGER)
+  CAST(date_diff('day', order_date, {utc_date('now()')}) AS INTEGER)
     AS days_since_order,
   coalesce(total_amount > 1000, false) AS is_high_value,
   _ingestion_timestamp, _source_file, _source_name,
-  {_clock('raw_orders')} AS _silver_timestamp
+  {RUN_TIME} AS _silver_timestamp
 FROM p"""
 
 
@@ -80,7 +77,7 @@ SELECT customer_id, lower(trim(email, ' ')) AS email, trim(full_name, ' ') AS fu
   regexp_replace(phone, '[^0-9+]', '', 'g') AS phone,
   upper(trim(coalesce(country_code, 'IN'), ' ')) AS country_code,
   _ingestion_timestamp, _source_file, _source_name,
-  {_clock('raw_customers')} AS _silver_timestamp
+  {RUN_TIME} AS _silver_timestamp
 FROM v"""
 
 SILVER_PRODUCTS_SQL = f"""
@@ -100,7 +97,7 @@ WITH v AS (
 SELECT product_id, product_name, category, price,
   CASE WHEN price < 500 THEN 'BUDGET' WHEN price < 2000 THEN 'MID' ELSE 'PREMIUM' END AS price_tier,
   attributes, tags, _ingestion_timestamp, _source_file, _source_name,
-  {_clock('raw_products')} AS _silver_timestamp
+  {RUN_TIME} AS _silver_timestamp
 FROM p"""
 
 SILVER_ORDER_ITEMS_SQL = f"""
@@ -115,7 +112,7 @@ WITH v AS (
 )
 SELECT v.order_id, v.product_id, {integer('v.quantity')} AS quantity,
   v._ingestion_timestamp, v._source_file,
-  {_clock('raw_order_items')} AS _silver_timestamp
+  {RUN_TIME} AS _silver_timestamp
 FROM v JOIN newest n ON v.order_id = n.order_id AND v._ingestion_timestamp = n.ts
 JOIN newest_file nf ON v.order_id = nf.order_id AND v._source_file = nf.f"""
 
@@ -129,7 +126,3 @@ SELECT * FROM (
          WHEN {money('total_amount')} IS NULL THEN 'bad_amount' END AS reason
   FROM raw_orders
 ) WHERE reason IS NOT NULL"""
-
-CLOCK_ORDERS_SQL = _clock("raw_orders")
-CLOCK_ALL_SQL = _clock("raw_orders", "raw_order_items", "raw_customers", "raw_products")
-CLOCK_ORDERS_CUSTOMERS_SQL = _clock("raw_orders", "raw_customers")

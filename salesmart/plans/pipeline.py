@@ -65,22 +65,30 @@ def quarantine_order_rejects(landed_orders: DataFrame, path: str) -> dict[str, i
     return {r["reason"]: r["count"] for r in counts}
 
 
-def ingest_bronze(landed: Mapping[str, DataFrame], wh: Warehouse) -> dict[str, int]:
+def ingest_bronze(landed: Mapping[str, DataFrame], wh: Warehouse, only_new: bool = False) -> dict[str, int]:
     """Append each feed's landed rows to its bronze history; returns the
-    stored row count of each bronze table.
-
-    Each append goes to its own ``_load`` partition. Loading the same file
-    twice keeps both copies, as an append-only history must, and the load
-    label lets silver tell the copies apart: the newest delivery of an
-    order's lines is the newest load of its newest file, not both."""
+    number of files loaded per feed.
+
+    Each append goes to its own ``_load`` partition, which counts once the
+    warehouse has recorded its files. Loading the same file twice keeps both
+    copies, as an append-only history must, and the load label lets silver
+    tell the copies apart: the newest delivery of an order's lines is the
+    newest load of its newest file, not both. With ``only_new`` files that an
+    earlier load brought are left out."""
     spark = next(iter(landed.values())).sparkSession
-    counts = {}
+    files = {}
     tag = load_tag()
     for feed, df in landed.items():
+        if only_new:
+            df = df.join(wh.loaded_files(spark, feed).select("source_file").distinct(), "source_file", "left_anti")
         batch = bronze_from_landing(df, feed).withColumn("_load", F.lit(tag))
         append_table(batch, wh.path("bronze", feed), partition_by=["_load"])
-        counts[f"bronze_{feed}"] = wh.read(spark, "bronze", feed).count()
-    return counts
+        files[feed] = wh.finish_load(spark, feed, tag)
+    return files
+
+
+def bronze_counts(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
+    return {f"bronze_{feed}": wh.read(spark, "bronze", feed).count() for feed in FEEDS}
 
 
 def build_silver(spark: SparkSession, wh: Warehouse, as_of=None, run_ts=None) -> dict[str, int]:
@@ -103,40 +111,42 @@ def build_gold(spark: SparkSession, wh: Warehouse, run_ts=None) -> dict[str, int
             s["order_items"], s["orders"], s["customers"], run_ts=run_ts
         ),
     }
-    counts = {}
+    written = {}
     for name, df in tables.items():
         _, partition_by, cluster_by = GOLD_TABLES[name]
+        folder = wh.new_folder(name)
         # Clustering on a value column range-partitions the write, so a
         # segment holding most customers is still written by many tasks.
         cluster = [cluster_by] if cluster_by else []
-        counts[f"gold_{name}"] = overwrite_table(
-            df, wh.path("gold", name), partition_by, cluster_by=cluster
-        )
-    return counts
+        written[name] = folder, overwrite_table(df, wh.path(folder), partition_by, cluster_by=cluster)
+    wh.publish(spark, "refresh", written)
+    return {f"gold_{name}": rows for name, (_, rows) in written.items()}
 
 
-def compact_gold(spark: SparkSession, wh: Warehouse, tag: str = "compacted") -> dict[str, int]:
-    counts = {}
+def compact_gold(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
+    """Publish each gold table again in fewer, larger files."""
+    written = {}
     for name, (schema, partition_by, _) in GOLD_TABLES.items():
-        dest = wh.new_version("gold", name, tag)
-        counts[name] = compact_table(spark, wh.path("gold", name), dest, schema, partition_by)
-        wh.switch("gold", name, dest)
-    return counts
+        folder = wh.new_folder(name)
+        written[name] = folder, compact_table(spark, wh.gold_path(spark, name), wh.path(folder), schema, partition_by)
+    wh.publish(spark, "compact", written)
+    return {name: rows for name, (_, rows) in written.items()}
 
 
-def cluster_gold(spark: SparkSession, wh: Warehouse, tag: str = "clustered") -> dict[str, int]:
-    """Cluster each gold table on its cluster column; a table whose only
-    natural cluster columns are its partition columns is just compacted."""
-    counts = {}
+def cluster_gold(spark: SparkSession, wh: Warehouse) -> dict[str, int]:
+    """Publish each gold table again, clustered on its cluster column; a table
+    whose only natural cluster columns are its partition columns is just
+    compacted."""
+    written = {}
     for name, (schema, partition_by, cluster_by) in GOLD_TABLES.items():
-        dest = wh.new_version("gold", name, tag)
-        src = wh.path("gold", name)
+        folder = wh.new_folder(name)
+        src, dest = wh.gold_path(spark, name), wh.path(folder)
         if cluster_by is None:
-            counts[name] = compact_table(spark, src, dest, schema, partition_by)
+            written[name] = folder, compact_table(spark, src, dest, schema, partition_by)
         else:
-            counts[name] = cluster_table(spark, src, dest, schema, partition_by, cluster_by)
-        wh.switch("gold", name, dest)
-    return counts
+            written[name] = folder, cluster_table(spark, src, dest, schema, partition_by, cluster_by)
+    wh.publish(spark, "cluster", written)
+    return {name: rows for name, (_, rows) in written.items()}
 
 
 def serving_views(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
@@ -167,7 +177,8 @@ def full_refresh(
     run_ts=None,
 ) -> DataFrame:
     """Run every stage in order; one row per stored table with its rows."""
-    counts = ingest_bronze(landed, wh)
+    ingest_bronze(landed, wh)
+    counts = bronze_counts(spark, wh)
     counts.update(build_silver(spark, wh, as_of=as_of, run_ts=run_ts))
     counts.update(build_gold(spark, wh, run_ts=run_ts))
     compact_gold(spark, wh)
@@ -176,6 +187,22 @@ def full_refresh(
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
 
 
+def refresh_warehouse(
+    spark: SparkSession, landed: Mapping[str, DataFrame], wh: Warehouse, as_of=None, run_ts=None
+) -> DataFrame:
+    """Load the landed files that the warehouse has not loaded yet, then
+    rebuild silver, gold and the views. One row per stored table with its rows
+    and, for bronze, the files loaded by this run. A run after a failure
+    carries on with the files that are not recorded as loaded."""
+    files = ingest_bronze(landed, wh, only_new=True)
+    counts = bronze_counts(spark, wh)
+    counts.update(build_silver(spark, wh, as_of=as_of, run_ts=run_ts))
+    counts.update(build_gold(spark, wh, run_ts=run_ts))
+    publish_views(spark, wh)
+    rows = [(table, n, files.get(table.removeprefix("bronze_"))) for table, n in counts.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, new_files bigint")
+
+
 # Landed file format of each feed under a landing root.
 FEED_FORMATS = {"orders": "csv", "order_items": "csv", "customers": "csv", "products": "json"}
 

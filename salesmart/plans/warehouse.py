@@ -1,45 +1,98 @@
-"""Where each layer's tables are stored under one warehouse folder."""
+"""Where each layer's tables are stored under one warehouse folder, and the
+warehouse's own records of what was loaded and published.
 
-import uuid
-from dataclasses import dataclass, field
+Two small append-only tables live beside the layers. ``_loads`` names the
+landed files of every finished bronze load; rows of a load that is not listed
+there, because its job died, are never read. ``_versions`` lists every
+published version of the gold tables. Each record is appended as one file, so
+readers see a whole load or version or nothing, and any process that opens the
+folder finds the same state. One job at a time may write to a warehouse.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.schemas import GOLD_TABLES, bronze_schema
-from salesmart.sources.tables import read_table
+from salesmart.sources.tables import path_exists, read_table
+
+LOADS = "feed string, load string, source_file string"
+VERSIONS = "table_name string, version int, operation string, row_count bigint, restored_from int, folder string"
 
 
 @dataclass
 class Warehouse:
-    """Table paths under ``root``: bronze/<feed>, silver/<table> and
-    gold/<table>. Rewritten gold tables (compacted or clustered) get a new
-    path, recorded in ``current``, so readers of the old one are never cut
-    off mid-write."""
+    """Tables under ``root``: bronze/<feed>, silver/<table>, and one folder
+    for every version of a gold table."""
 
     root: str
-    current: dict = field(default_factory=dict)
 
-    def path(self, layer: str, name: str) -> str:
-        return self.current.get((layer, name), f"{self.root.rstrip('/')}/{layer}/{name}")
+    def path(self, *parts: str) -> str:
+        """A place in the warehouse, such as ``path("silver", "orders")``."""
+        return "/".join([self.root.rstrip("/"), *parts])
+
+    def _records(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
+        path = self.path(name)
+        return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+    def _record(self, rows: DataFrame, name: str) -> None:
+        rows.coalesce(1).write.mode("append").parquet(self.path(name))
+
+    def loaded_files(self, spark: SparkSession, feed: str) -> DataFrame:
+        """``load, source_file`` of every finished load of a feed."""
+        return self._records(spark, "_loads", LOADS).where(F.col("feed") == feed).drop("feed")
+
+    def finish_load(self, spark: SparkSession, feed: str, load: str) -> int:
+        """Make a stored load of a feed readable; returns its number of files."""
+        stored = self._bronze(spark, feed).where(F.col("_load") == load)
+        files = stored.select(F.lit(feed).alias("feed"), F.lit(load).alias("load"), F.col("_source_file").alias("source_file"))
+        self._record(files.distinct(), "_loads")
+        return self.loaded_files(spark, feed).where(F.col("load") == load).count()
+
+    def versions(self, spark: SparkSession) -> DataFrame:
+        """Every published version of the gold tables; the highest of a table is its current one."""
+        newest = F.max("version").over(Window.partitionBy("table_name"))
+        return self._records(spark, "_versions", VERSIONS).withColumn("is_current", F.col("version") == newest)
+
+    def new_folder(self, name: str) -> str:
+        """A folder for the next version of a gold table, which no reader uses yet."""
+        return f"gold/{name}/{uuid.uuid4().hex}"
+
+    def publish(self, spark: SparkSession, operation: str, tables: dict[str, tuple[str, int]], restored_from=None) -> None:
+        """Make stored folders (with their row counts) the current versions of their tables, all at once."""
+        last = {r.table_name: r.version for r in self.versions(spark).where("is_current").collect()}
+        rows = [(name, last.get(name, 0) + 1, operation, n, restored_from, folder) for name, (folder, n) in tables.items()]
+        self._record(spark.createDataFrame(rows, VERSIONS), "_versions")
+
+    def roll_back(self, spark: SparkSession, version: int) -> None:
+        """Publish an earlier version of every gold table again; nothing is copied."""
+        old = self.versions(spark).where(F.col("version") == version).collect()
+        if not old:
+            raise ValueError(f"no version {version} in {self.root}")
+        self.publish(spark, "rollback", {r.table_name: (r.folder, r.row_count) for r in old}, restored_from=version)
 
-    def new_version(self, layer: str, name: str, tag: str) -> str:
-        """A path no reader uses yet, for a rewritten copy of a table."""
-        return f"{self.root.rstrip('/')}/{layer}/{name}__{tag}-{uuid.uuid4().hex[:12]}"
+    def gold_path(self, spark: SparkSession, name: str, version: int | None = None) -> str:
+        """Where the current or a given version of a gold table is stored."""
+        wanted = F.col("is_current") if version is None else F.col("version") == version
+        found = self.versions(spark).where((F.col("table_name") == name) & wanted).first()
+        if found is None:
+            raise ValueError(f"no such version of {name} in {self.root}: {version or 'current'}")
+        return self.path(found.folder)
 
-    def switch(self, layer: str, name: str, path: str) -> None:
-        self.current[(layer, name)] = path
+    def _bronze(self, spark: SparkSession, feed: str) -> DataFrame:
+        schema = T.StructType([*bronze_schema(feed).fields, T.StructField("_load", T.StringType())])
+        return read_table(spark, self.path("bronze", feed), schema)
 
-    def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
+    def read(self, spark: SparkSession, layer: str, name: str, version: int | None = None) -> DataFrame:
         """Read a stored table. Bronze and gold are read under their declared
         schemas, so an append that lacked a column reads back as NULL there
         and text partition values stay text."""
         if layer == "gold":
-            return read_table(spark, self.path(layer, name), GOLD_TABLES[name][0])
+            return read_table(spark, self.gold_path(spark, name, version), GOLD_TABLES[name][0])
         if layer == "bronze":
-            schema = T.StructType(
-                list(bronze_schema(name).fields) + [T.StructField("_load", T.StringType())]
-            )
-            return read_table(spark, self.path(layer, name), schema)
+            loads = [r.load for r in self.loaded_files(spark, name).select("load").distinct().collect()]
+            return self._bronze(spark, name).where(F.col("_load").isin(loads))
         return read_table(spark, self.path(layer, name))

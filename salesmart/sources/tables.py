@@ -58,13 +58,20 @@ def schema_accepts(differences: Sequence[tuple]) -> bool:
     return not any(v in ("new", "changed") for *_, v in differences)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that a path names, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
+
+
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when ``path`` holds a readable table (checked on the file system
-    the path names, without planning a read)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    """True when ``path`` holds a readable table."""
+    if not path_exists(spark, path):
         return False
     try:
         spark.read.format(fmt).load(path).schema

@@ -42,13 +42,21 @@ def _norm(v):
     return v
 
 
+# The time of the run: both sides have one, but not the same.
+STAMPS = ("_silver_timestamp", "_gold_timestamp")
+
+
+def _row(columns, values):
+    return tuple(v is not None if c in STAMPS else _norm(v) for c, v in zip(columns, values))
+
+
 def spark_rows(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    return [_row(df.columns, r) for r in df.collect()]
 
 
 def duck_rows(con, sql):
     rel = con.sql(sql)
-    return rel.columns, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
+    return rel.columns, [_row(rel.columns, r) for r in rel.fetchall()]
 
 
 def assert_same(df, con, sql, ordered=False):

@@ -46,6 +46,10 @@ CASES = {
     "feed_quality_summary": (q.feed_quality_summary, qs.FEED_QUALITY_SUMMARY_SQL),
     "customer_segment_migration": (a.customer_segment_migration, s.CUSTOMER_SEGMENT_MIGRATION_SQL),
     "returns_rate_by_product": (a.returns_rate_by_product, s.RETURNS_RATE_BY_PRODUCT_SQL),
+    "customer_segment_migration_by_country": (a.customer_segment_migration_by_country, s.CUSTOMER_SEGMENT_MIGRATION_BY_COUNTRY_SQL),
+    "product_revenue_at_sale_price": (a.product_revenue_at_sale_price, s.PRODUCT_REVENUE_AT_SALE_PRICE_SQL),
+    "repeat_purchase_interval_by_category": (a.repeat_purchase_interval_by_category, s.REPEAT_PURCHASE_INTERVAL_BY_CATEGORY_SQL),
+    "month_close_restatement": (a.month_close_restatement, s.MONTH_CLOSE_RESTATEMENT_SQL),
 }
 
 

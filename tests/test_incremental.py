@@ -47,8 +47,36 @@ def test_daily_merge_matches_rebuild_and_is_idempotent(spark, data_dir):
 
 def test_registered_jobs_equal_rebuilds(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    _same(storage.silver_orders_upsert(spark, root), core.silver_orders(spark, root))
     _same(
-        storage.gold_monthly_revenue_incremental(spark, root),
-        core.gold_monthly_revenue_order_grain(spark, root),
+        storage.silver_orders_upsert(spark, root).drop("_silver_timestamp"),
+        core.silver_orders(spark, root).drop("_silver_timestamp"),
     )
+    _same(
+        storage.gold_monthly_revenue_incremental(spark, root).drop("_gold_timestamp"),
+        core.gold_monthly_revenue_order_grain(spark, root).drop("_gold_timestamp"),
+    )
+
+
+def test_a_merge_stopped_between_silver_and_gold_is_finished_on_restart(spark, tmp_path, monkeypatch):
+    # Made-up orders: the second batch corrects the amount of A and moves B to the next month.
+    def batch(*rows, landed):
+        columns = "order_id string, customer_id string, product_id string, order_date string, total_amount string, status string, quantity string"
+        return spark.createDataFrame([(i, "c", "p", day, amount, "shipped", "1") for i, day, amount in rows], columns).selectExpr(
+            "*", f"timestamp'{landed}' as _ingestion_timestamp", f"'{landed}.csv' as _source_file", "'orders' as _source_name"
+        )
+
+    path = str(tmp_path / "orders")
+    merge = DailyOrderMerge(spark, as_of=AS_OF, path=path)
+    merge.apply(batch(("A", "2024-01-05", "10"), ("B", "2024-02-05", "20"), landed="2024-02-06"))
+    second = batch(("A", "2024-01-05", "104"), ("B", "2024-03-05", "20"), landed="2024-03-06")
+    with monkeypatch.context() as m:
+        m.setattr(DailyOrderMerge, "_refresh_months", lambda *_: 1 / 0)
+        try:
+            merge.apply(second)
+        except ZeroDivisionError:
+            pass
+    resumed = DailyOrderMerge(spark, as_of=AS_OF, path=path)
+    report = resumed.apply(second)
+    assert (report.inserted, report.updated) == (0, 0)
+    assert {(r.order_month, r.total_revenue) for r in resumed.gold().collect()} == {("01", 104.0), ("03", 20.0)}
+    assert resumed.silver().count() == 2

@@ -26,7 +26,6 @@ def test_second_run_doubles_bronze_only(spark, data_dir):
     landed = {f: inp.landed(f) for f in FEED_TABLES}
     first = dict(pipeline.full_refresh(spark, landed, wh, as_of="2025-06-01").collect())
     gold_before = wh.read(spark, "gold", "customer_clv").drop("_gold_timestamp")
-    wh.current.clear()
     second = dict(pipeline.full_refresh(spark, landed, wh, as_of="2025-06-01").collect())
     for name, rows in first.items():
         assert second[name] == (2 * rows if name.startswith("bronze_") else rows), name
