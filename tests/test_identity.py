@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from salesmart.jobs.analytics import customer_identity_clusters
 from salesmart.jobs.core import silver_customers
+from salesmart.operators.customers import unified_customers
 from salesmart.operators.identity import customer_identity_clusters as clusters
 
 
@@ -93,3 +94,19 @@ def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
     labels = identity.connected_labels(spark.range(302), edges).collect()
     assert {r.id: r.label for r in labels} == {**dict.fromkeys(range(301), 0), 301: 301}
     assert len(rounds) <= 14
+
+
+def test_one_record_per_person(spark):
+    # Made-up customers: a and b are one person, and b's details landed last. b's only
+    # order has no amount, x is an unknown customer.
+    clusters = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")], "customer_id string, cluster_id string")
+    people = spark.createDataFrame(
+        [("a", "a@x.test", "Ann", "1", "IN", 1), ("b", None, "Ann B", None, "US", 2), ("c", "c@x.test", "Cy", "3", "IN", 1)],
+        "customer_id string, email string, full_name string, phone string, country_code string, day int",
+    ).selectExpr("* except (day)", "timestamp_seconds(day) as _ingestion_timestamp")
+    orders = spark.createDataFrame([("a", 4000.5), ("a", 1000.0), ("b", None), ("x", 9.0)], "customer_id string, total_amount double")
+    rows = {r.cluster_id: tuple(r)[1:] for r in unified_customers(clusters, people, orders).collect()}
+    assert rows == {
+        "a": (["a", "b"], None, "Ann B", None, "US", 3, 5000.5, "GOLD"),
+        "c": (["c"], "c@x.test", "Cy", "3", "IN", 0, None, "BRONZE"),
+    }
