@@ -3,7 +3,8 @@
 Every container element and every block of text is a token. Tokens that occur equally often on
 the same pages of a host form a class; classes that are frequent and large enough, nested from
 the page's root on, are the host's template. What a template prints is not text of the page:
-only its slots are, without those that hold menus, notices, comments and the like.
+only its slots are, without those that hold menus, notices, comments and the like. An article or main
+element is evidence, not proof: text in it must be shared more widely to count as template.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from salesmart.session import new_run_dir
 
 #: A class needs so many pages, so many tokens, and this share of its host's pages.
 LEAST_PAGES, LEAST_TOKENS, LEAST_SHARE = 3, 3, 0.1
+#: Inside article and main elements a box with its text is enough, on more than this share of the
+#: pages that have such an element.
+MAIN_TOKENS, MAIN_SHARE = 2, 0.5
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -33,6 +37,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Elements that hold others and always have an end tag; only these nest.
 CONTAINERS = frozenset("article aside body button details dialog div fieldset figure footer form header html head main nav ol section select table ul".split())
 MAIN = frozenset({"article", "main"})
+#: Elements that frame a page's text whatever their names, which often differ from page to page.
+FRAMES = MAIN | {"html", "body"}
 #: Elements, and words in an element's class, id or role, that mark what isn't main text.
 FURNITURE = frozenset("aside button dialog footer form head nav select".split())
 FURNITURE_WORDS = frozenset(
@@ -41,18 +47,23 @@ FURNITURE_WORDS = frozenset(
 )
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
-TOKENS = "host string, page long, token long, count long"
+TOKENS = "host string, page long, token long, main boolean, count long"
+#: Tokens that every page has, and every page with text in an article or main element.
+PAGE, MAIN_PAGE = 0, 1
 
 
 class Block:
-    """A block of text: its containers from the root on as tokens, whether one of them is
-    furniture or the main element, and its text."""
+    """A block of text: its innermost container as a token, all but frames from the root on,
+    whether one is furniture or a main element, and its text."""
 
     __slots__ = ("path", "furniture", "main", "text", "token")
 
-    def __init__(self, path: tuple, furniture: bool, main: bool, text: str):
+    def __init__(self, parent: int, path: tuple, furniture: bool, main: bool, text: str):
         self.path, self.furniture, self.main, self.text = path, furniture, main, text
-        self.token = _token(path[-1] if path else 0, text)
+        self.token = _token(parent, text)
+
+    def printed_by(self, template: frozenset[int]) -> bool:
+        return self.token in template and template.issuperset(self.path)
 
 
 def _token(parent: int, name: str) -> int:
@@ -63,10 +74,11 @@ def _is_furniture(tag: str, names: str, in_main: bool) -> bool:
     return tag in FURNITURE or (tag == "header" and not in_main) or not FURNITURE_WORDS.isdisjoint(re.split("[^a-z]+", names))
 
 
-def blocks(page: str, containers: dict[int, int] | None = None) -> Iterator[Block]:
+def blocks(page: str, containers: dict[tuple[int, bool], int] | None = None) -> Iterator[Block]:
     """The blocks of text of a page in order, references decoded and white space made single.
-    ``containers`` gets how often each container element occurs."""
-    stack: list[tuple[str, tuple, bool, bool]] = [("", (), False, False)]
+    ``containers`` gets how often each container element occurs, by token and whether it is in
+    a main element."""
+    stack: list[tuple[str, int, tuple, bool, bool]] = [("", 0, (), False, False)]
     parts: list[str] = []
     at = 0
     for found in [*MARKUP.finditer(page), None]:
@@ -84,23 +96,35 @@ def blocks(page: str, containers: dict[int, int] | None = None) -> Iterator[Bloc
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), len(stack))
             del stack[depth:]
         else:
-            _, path, furniture, main = stack[-1]
+            _, parent, path, furniture, main = stack[-1]
             names = " ".join(n.strip("\"'").lower() for n in NAMES.findall(found["marks"]))
-            token = _token(path[-1] if path else 0, f"<{tag} {re.sub('[0-9]+', '0', names)}>")
+            token = _token(parent, f"<{tag}>" if tag in FRAMES else f"<{tag} {re.sub('[0-9]+', '0', names)}>")
             if containers is not None:
-                containers[token] = containers.get(token, 0) + 1
-            stack.append((tag, (*path, token), furniture or _is_furniture(tag, names, main), main or tag in MAIN))
+                containers[token, main] = containers.get((token, main), 0) + 1
+            stack.append((tag, token, path if tag in FRAMES else (*path, token), furniture or _is_furniture(tag, names, main), main or tag in MAIN))
+
+
+def _is_smaller_part(some: list[Block], rest: list[Block]) -> bool:
+    return len(some) <= len(rest) or sum(len(b.text) for b in some) <= sum(len(b.text) for b in rest)
 
 
 def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """The slots of a page that hold main text, joined by one space. Text inside the page's
-    article or main element is never taken for template; a page with such an element has its
-    main text there. If all text outside furniture is template, it is kept."""
+    """The slots of a page that hold main text, joined by one space.
+
+    The template decides inside article and main elements too, unless it would take the larger
+    part of their text, by blocks and by length: such pages are near copies of each other. If all
+    text outside furniture is template, it is kept. Where a host has no template, article and
+    main elements stand for the page if they hold the larger part of its text.
+    """
     slots = [b for b in blocks(page) if not b.furniture]
-    if any(b.main for b in slots):
-        slots = [b for b in slots if b.main]
-    elif template:
-        slots = [b for b in slots if not (b.token in template and template.issuperset(b.path))] or slots
+    inside = [b for b in slots if b.main]
+    if template:
+        printed = {id(b) for b in slots if b.printed_by(template)}
+        if not _is_smaller_part([b for b in inside if id(b) in printed], [b for b in inside if id(b) not in printed]):
+            printed.difference_update(map(id, inside))
+        slots = [b for b in slots if id(b) not in printed] or slots
+    elif 2 * sum(len(b.text) for b in inside) > sum(len(b.text) for b in slots):
+        slots = inside
     return " ".join(b.text for b in slots)
 
 
@@ -117,24 +141,30 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
     def tokens(batches):
         for batch in batches:
-            rows: dict[str, list] = {"host": [], "page": [], "token": [], "count": []}
+            rows: dict[str, list] = {"host": [], "page": [], "token": [], "main": [], "count": []}
             for host, page, text in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), batch["html"]):
-                counts: dict[int, int] = {0: 1}
+                counts: dict[tuple[int, bool], int] = {(PAGE, False): 1}
                 for block in blocks(text.as_py() or "", counts):
-                    if not (block.furniture or block.main):
-                        counts[block.token] = counts.get(block.token, 0) + 1
+                    if not block.furniture:
+                        counts[block.token, block.main] = counts.get((block.token, block.main), 0) + 1
+                        if block.main:
+                            counts[MAIN_PAGE, False] = 1
                 rows["host"] += [host] * len(counts)
                 rows["page"] += [page] * len(counts)
-                rows["token"] += counts
+                rows["token"] += [token for token, _ in counts]
+                rows["main"] += [main for _, main in counts]
                 rows["count"] += counts.values()
-            yield pa.RecordBatch.from_pydict(rows, pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.int64()), ("count", pa.int64())]))
+            yield pa.RecordBatch.from_pydict(rows, pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.int64()), ("main", pa.bool_()), ("count", pa.int64())]))
 
     read = pages.select(_host("url").alias("host"), F.xxhash64("url", "page_id").alias("page"), "html").where("host != ''")
     occurrences = F.bit_xor(F.xxhash64("page", "count"))
-    vectors = read.mapInArrow(tokens, TOKENS).groupBy("host", "token").agg(F.count("*").alias("pages"), occurrences.alias("vector"))
-    classes = vectors.groupBy("host", "pages", "vector").agg(F.count("*").alias("tokens")).where((F.col("pages") >= LEAST_PAGES) & (F.col("tokens") >= LEAST_TOKENS))
-    sizes = vectors.where("token = 0").select("host", F.col("pages").alias("all_pages"))
-    valid = vectors.join(classes, ["host", "pages", "vector"]).join(sizes, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all_pages"))
+    vectors = read.mapInArrow(tokens, TOKENS).groupBy("host", "token", "main").agg(F.count("*").alias("pages"), occurrences.alias("vector"))
+    classes = vectors.groupBy("host", "pages", "vector").agg(F.count("*").alias("tokens")).where((F.col("pages") >= LEAST_PAGES) & (F.col("tokens") >= MAIN_TOKENS))
+    pages_with = {token: F.max(F.when(F.col("token") == token, F.col("pages"))) for token in (PAGE, MAIN_PAGE)}
+    sizes = vectors.where(F.col("token").isin(*pages_with)).groupBy("host").agg(pages_with[PAGE].alias("all_pages"), pages_with[MAIN_PAGE].alias("main_pages"))
+    inside = F.col("main") & (F.col("pages") > MAIN_SHARE * F.col("main_pages"))
+    outside = ~F.col("main") & (F.col("pages") >= LEAST_SHARE * F.col("all_pages")) & (F.col("tokens") >= LEAST_TOKENS)
+    valid = vectors.join(classes, ["host", "pages", "vector"]).join(sizes, "host").where(inside | outside)
     return valid.groupBy("host").agg(F.collect_set("token").alias("template"))
 
 

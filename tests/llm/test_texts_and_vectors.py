@@ -88,3 +88,18 @@ def test_pipeline_keeps_the_columns_and_clean_documents(spark, data_dir):
     ids = corpus_pipeline.run(spark, folder)
     assert 0.8 * docs.count() < ids.count() < docs.count()
     assert {r.doc_id for r in ids.collect()} == {r.doc_id for r in kept.collect()}
+
+
+def extracted(spark, pages):
+    rows = [(k, f"https://site.example/{k}", html) for k, html in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_template_decides_inside_articles_too(spark):
+    posts = [f"<body><article class='post tag-{'abcde'[k]}'><h1>Title {k}</h1><p>Story {k}</p><div class=x>Printed in every post</div></article></body>" for k in range(5)]
+    teaser = "<body><div><p>A story of its own</p></div><article>One teaser</article></body>"
+    assert extracted(spark, [*posts, teaser]) == [f"Title {k} Story {k}" for k in range(5)] + ["A story of its own One teaser"]
+    copies = [f"<body><article><h1>Same</h1><p>One</p><p>Two</p><p>Three</p><p>{k}</p></article></body>" for k in range(4)]
+    assert extracted(spark, copies) == [f"Same One Two Three {k}" for k in range(4)]
+    assert main_text.main_text(f"<div>Menu</div>{copies[0]}") == "Same One Two Three 0"
