@@ -39,12 +39,15 @@ CONTAINERS = frozenset("article aside body button details dialog div fieldset fi
 MAIN = frozenset({"article", "main"})
 #: Elements that frame a page's text whatever their names, which often differ from page to page.
 FRAMES = MAIN | {"html", "body"}
-#: Elements, and words in an element's class, id or role, that mark what isn't main text.
+#: Elements, and words in another element's class, id or role, that mark what isn't main text.
 FURNITURE = frozenset("aside button dialog footer form head nav select".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal nav navbar"
     " navigation newsletter notice popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a name: "user-comments" are comments, but what is named
+#: "has-sidebar", "comments-open" or "content-sidebar-wrap" holds the text itself.
+COMPANIONS = frozenset("area bar block box button buttons container inner item items links list post posts section site user wrap wrapper".split())
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 TOKENS = "host string, page long, token long, main boolean, count long"
@@ -70,8 +73,15 @@ def _token(parent: int, name: str) -> int:
     return xxhash.xxh64_intdigest(name.encode("utf-8", "replace"), parent & 0xFFFFFFFFFFFFFFFF) - (1 << 63)
 
 
+def _names_furniture(name: str) -> bool:
+    words = {word for word in re.split("[^a-z]+", name) if len(word) > 1}
+    return not FURNITURE_WORDS.isdisjoint(words) and words <= FURNITURE_WORDS | COMPANIONS
+
+
 def _is_furniture(tag: str, names: str, in_main: bool) -> bool:
-    return tag in FURNITURE or (tag == "header" and not in_main) or not FURNITURE_WORDS.isdisjoint(re.split("[^a-z]+", names))
+    if tag in FRAMES:
+        return False
+    return tag in FURNITURE or (tag == "header" and not in_main) or any(map(_names_furniture, names.split()))
 
 
 def blocks(page: str, containers: dict[tuple[int, bool], int] | None = None) -> Iterator[Block]:

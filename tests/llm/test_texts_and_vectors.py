@@ -103,3 +103,8 @@ def test_template_decides_inside_articles_too(spark):
     copies = [f"<body><article><h1>Same</h1><p>One</p><p>Two</p><p>Three</p><p>{k}</p></article></body>" for k in range(4)]
     assert extracted(spark, copies) == [f"Same One Two Three {k}" for k in range(4)]
     assert main_text.main_text(f"<div>Menu</div>{copies[0]}") == "Same One Two Three 0"
+
+
+def test_names_of_wrappers_do_not_drop_their_text():
+    for wrapper in ("body class='has-sidebar sidebar'", "main id=comments", "article class='post comments-open'", "div class='content-sidebar-wrap no-ads'", "section class='elementor-widget-text'"):
+        assert main_text.main_text(f"<{wrapper}><p>Story</p><div class='ad'>Buy</div><div id='comments-list'>me too</div></{wrapper.split()[0]}>") == "Story"
