@@ -34,8 +34,10 @@ MARKUP = re.compile(
     re.I | re.S,
 )
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that hold others and always have an end tag; only these nest.
+#: Elements that hold others and have an end tag, which only head, body and html may lack; only these nest.
 CONTAINERS = frozenset("article aside body button details dialog div fieldset figure footer form header html head main nav ol section select table ul".split())
+#: What can stand in a head; all else ends it, with or without its end tag.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 MAIN = frozenset({"article", "main"})
 #: Elements that frame a page's text whatever their names, which often differ from page to page.
 FRAMES = MAIN | {"html", "body"}
@@ -95,6 +97,8 @@ def blocks(page: str, containers: dict[tuple[int, bool], int] | None = None) ->
         parts.append(page[at : found.start() if found else len(page)])
         at = found.end() if found else at
         tag = (found["tag"] or "").lower() if found else "end"
+        if stack[-1][0] == "head" and (parts[-1].strip() or (tag and not (found and found["end"]) and tag not in IN_HEAD)):
+            stack.pop()
         if not tag or tag in INLINE:
             continue
         if text := " ".join(html.unescape("".join(parts)).split()):

@@ -108,3 +108,9 @@ def test_template_decides_inside_articles_too(spark):
 def test_names_of_wrappers_do_not_drop_their_text():
     for wrapper in ("body class='has-sidebar sidebar'", "main id=comments", "article class='post comments-open'", "div class='content-sidebar-wrap no-ads'", "section class='elementor-widget-text'"):
         assert main_text.main_text(f"<{wrapper}><p>Story</p><div class='ad'>Buy</div><div id='comments-list'>me too</div></{wrapper.split()[0]}>") == "Story"
+
+
+def test_head_may_lack_its_end_tag():
+    for start in ("<body>", "<div>", "<p>", "<b>", ""):
+        assert main_text.main_text(f"<html><head><meta charset=utf-8>\n<title>T</title><link rel=icon href=i>{start}Story<p>More") == "Story More"
+    assert main_text.main_text("<head><title>T</title></head><body><header>Top</header><p>Story") == "Story"
