@@ -50,6 +50,17 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return both & np.uint64((1 << 48) - 1), np.searchsorted(both, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(48))
 
 
+def packed(found: np.ndarray) -> np.ndarray:
+    """Shingles as rows of the six bytes that their 48 bits take."""
+    return found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
+
+
+def unpacked(stored: pa.Buffer) -> np.ndarray:
+    found = np.zeros((stored.size // 6, 8), np.uint8)
+    found[:, :6] = np.frombuffer(stored, np.uint8).reshape(-1, 6)
+    return found.view("<u8").ravel()
+
+
 def bucket_keys(found: np.ndarray, first: np.ndarray, bands: int) -> np.ndarray:
     """One key per text and band, from the texts' shingles; each text must have some."""
     random = np.random.default_rng(5)
@@ -86,7 +97,7 @@ def _hash_sets(docs: DataFrame, bands: int) -> DataFrame:
                 if len(full):
                     sets[full] = mix(np.add.reduceat(mix(found), first[full])).view(np.int64)
                     keys[full] = bucket_keys(found, first[full], bands)
-                stored = found.astype(np.uint32)
+                stored = packed(found)
                 columns = {
                     "doc_id": part["doc_id"],
                     "row": pa.array(np.arange(row, row + len(sizes))),
@@ -109,7 +120,7 @@ def _compare(similarity: float):
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("part").combine_chunks()
         ids, copies, part = (rows[c].to_numpy() for c in ("set", "copies", "part"))
-        sets = [np.frombuffer(s.as_buffer(), np.uint32) for s in rows["shingles"]]
+        sets = [unpacked(s.as_buffer()) for s in rows["shingles"]]
         sizes = np.array([len(s) for s in sets])
         first = np.cumsum([0, *sizes])
         number = np.unique(np.concatenate(sets), return_inverse=True)[1]

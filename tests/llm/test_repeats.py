@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesmart.llm import contamination, near_duplicates, passages, suffix_index
@@ -78,6 +80,14 @@ def test_near_duplicate_classes_and_links(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(label))
 
 
+def test_shingles_are_compared_in_full():
+    own = np.arange(1, 101, dtype=np.uint64)
+    other = own + (np.arange(100, dtype=np.uint64) % np.uint64(2) << np.uint64(40))  # half of them agree in the low bits only
+    sets = [near_duplicates.packed(s).tobytes() for s in (own, other, own)]
+    rows = pa.table({"set": [1, 2, 3], "copies": [1, 1, 1], "part": [0, 0, 0], "low": [0, 0, 0], "high": [0, 0, 0], "shingles": sets})
+    assert near_duplicates._compare(0.8)(rows)["links"].to_pylist() == [1, 0, 1]
+
+
 def test_large_groups_are_compared_in_parts(spark, monkeypatch):
     base = [f"b{k}" for k in range(100)]
     docs = documents(spark, [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(0, 96, 3)])
