@@ -1,9 +1,9 @@
 """Removing long byte strings that occur more than once, with a family of suffix indexes.
 
-New documents come in batches. Each batch gets an index of its own: one suffix for every
-stretch of text, sorted by a hash of its first 200 bytes. It is scanned side by side with the
-indexes of earlier batches for common beginnings, and indexes of equal size merge, so that
-there are only logarithmically many and each suffix is rewritten as seldom.
+New documents come in batches. Each batch gets an index of its own: not a whole suffix array,
+but one suffix for every stretch of text, keyed by a hash of its first 200 bytes. Equal keys in
+it and the indexes of earlier batches are common beginnings. Indexes of equal size merge, so
+that there are only logarithmically many and each suffix is rewritten as seldom.
 
 Which suffix stands for a stretch depends on the text alone: of the 201 that begin in the
 first half of a 400-byte window, the one with the least hash. Equal windows choose alike, so
