@@ -14,13 +14,14 @@ from salesmart.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents whose text has no language: null, or without a letter. If no document is
-    labelled, no language is known and all stay."""
+    """Labels documents without a ``lang`` by their text, and drops those whose text has no language:
+    null, or without a letter. If no document is labelled, no language is known and all stay."""
     languages = language.learn_languages(docs)
     if languages.empty:
         return docs
     found = language.identify_languages(docs, languages)
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*(F.col(f"`{c}`") for c in docs.columns))
+    labelled = found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
+    return labelled.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

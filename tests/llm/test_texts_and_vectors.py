@@ -42,6 +42,12 @@ def test_personal_data(spark):
     assert personal_data.find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_pipeline_labels_documents_without_a_language(spark):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "the dog and the cat", None), (4, "die Katze und der Hund", "en"), (5, "12 !", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id: r.lang for r in kept.collect()} == {1: "en", 2: "de", 3: "en", 4: "en"}
+
+
 def page(body, notice="Read our newsletter", n=0):
     return f"<html><head><title>T {n}</title></head><body><nav><a href='/'>Home</a></nav><div>{notice}</div>{body}<div class='user-comments'>me too {n}</div><footer>f</footer></body></html>"
 
