@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import contamination, language, main_text, near_duplicates, passages, personal_data, piece_codec, suffix_index, token_counts, vector_search
+from salesmart.llm import contamination, language, lexical_search, main_text, near_duplicates, packing, passages, personal_data, piece_codec, suffix_index, token_counts, vector_search, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,35 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its class of near duplicates and how many documents are similar to it."""
     return near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every tokenized document lies in sequences of 1,024 tokens, with a
+    checksum of its token ids."""
+    pieces = packing.token_pieces(_table(spark, folder, "documents"))
+    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(checked, 1024)
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector along each of the 16 leading components, with variance 1, and its exact
+    squared distance from the mean times the squared number of vectors (null beyond 64 bits)."""
+    whitened, fitted = whitening.whiten(_table(spark, folder, "embeddings"))
+    sums = F.array(*(F.lit(s).cast("long") for s in fitted.sums))
+    apart = F.zip_with("x", sums, lambda x, s: F.lit(fitted.count) * x - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    coordinates = whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.array(*map(F.lit, fitted.explained)), F.col("place") + 1).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
