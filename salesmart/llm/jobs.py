@@ -107,7 +107,7 @@ def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector along each of the 16 leading components, with variance 1, and its exact
     squared distance from the mean times the squared number of vectors (null beyond 64 bits)."""
     whitened, fitted = whitening.whiten(_table(spark, folder, "embeddings"))
-    sums = F.array(*(F.lit(s).cast("long") for s in fitted.sums))
+    sums = F.array(*map(F.lit, fitted.sums)).cast("array<long>")
     apart = F.zip_with("x", sums, lambda x, s: F.lit(fitted.count) * x - s)
     deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     coordinates = whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
@@ -117,6 +117,6 @@ def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(fitted.count).cast("long").alias("n"),
         "deviation",
         "whitened",
-        F.element_at(F.array(*map(F.lit, fitted.explained)), F.col("place") + 1).alias("explained"),
+        F.element_at(F.array(*map(F.lit, fitted.explained)).cast("array<double>"), F.col("place") + 1).alias("explained"),
         F.lit(fitted.identity_error).alias("identity_error"),
     )
