@@ -152,5 +152,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a whole window of a benchmark item; same columns."""
-    found = find_contamination(docs, benchmark)
-    return found.where(F.size(f"{FOUND}.hits") == 0).select(*(F.col(f"`{c}`") for c in docs.columns))
+    numbered = docs.toDF(*(c if c == "text" else f"column{k}" for k, c in enumerate(docs.columns)))
+    found = find_contamination(numbered, benchmark)
+    return found.where(F.size(f"{FOUND}.hits") == 0).drop(FOUND).toDF(*docs.columns)

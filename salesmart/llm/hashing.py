@@ -68,7 +68,7 @@ class Words:
 
 def covered(starts: np.ndarray, length: int) -> np.ndarray:
     """Marks every place that a window of ``length`` from a marked start covers."""
-    ends = np.cumsum(starts)
+    ends = np.cumsum(starts, dtype=np.int32)
     ends[length:] -= ends[:-length].copy()
     return ends > 0
 

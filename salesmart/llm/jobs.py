@@ -39,7 +39,7 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: str):
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
 
-    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed("checked"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed("checked"), 256).alias("base_sha256"), listed("spans").alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:

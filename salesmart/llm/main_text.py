@@ -42,7 +42,11 @@ MAIN = frozenset({"article", "main"})
 #: Elements that frame a page's text whatever their names, which often differ from page to page.
 FRAMES = MAIN | {"html", "body"}
 #: Elements, and words in another element's class, id or role, that mark what isn't main text.
-FURNITURE = frozenset("aside button dialog footer form head nav select".split())
+FURNITURE = frozenset("aside button dialog footer head nav select".split())
+#: A form is furniture too, unless it wraps the page: then it holds more than this share of the
+#: page's text, and this many characters for each thing to fill in or press.
+FORM_SHARE, FORM_TEXT = 0.5, 100
+CONTROLS = frozenset("button input select".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal nav navbar"
     " navigation newsletter notice popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
@@ -59,12 +63,12 @@ PAGE, MAIN_PAGE = 0, 1
 
 class Block:
     """A block of text: its innermost container as a token, all but frames from the root on,
-    whether one is furniture or a main element, and its text."""
+    whether one is furniture or a main element, the outermost form around it, and its text."""
 
-    __slots__ = ("path", "furniture", "main", "text", "token")
+    __slots__ = ("path", "furniture", "main", "form", "text", "token")
 
-    def __init__(self, parent: int, path: tuple, furniture: bool, main: bool, text: str):
-        self.path, self.furniture, self.main, self.text = path, furniture, main, text
+    def __init__(self, parent: int, path: tuple, furniture: bool, main: bool, form: int, text: str):
+        self.path, self.furniture, self.main, self.form, self.text = path, furniture, main, form, text
         self.token = _token(parent, text)
 
     def printed_by(self, template: frozenset[int]) -> bool:
@@ -86,11 +90,23 @@ def _is_furniture(tag: str, names: str, in_main: bool) -> bool:
     return tag in FURNITURE or (tag == "header" and not in_main) or any(map(_names_furniture, names.split()))
 
 
-def blocks(page: str, containers: dict[tuple[int, bool], int] | None = None) -> Iterator[Block]:
+def blocks(page: str, containers: dict[tuple[int, bool], int] | None = None) -> list[Block]:
     """The blocks of text of a page in order, references decoded and white space made single.
     ``containers`` gets how often each container element occurs, by token and whether it is in
     a main element."""
-    stack: list[tuple[str, int, tuple, bool, bool]] = [("", 0, (), False, False)]
+    controls: list[int] = [0]  # of no form, the first form, the second one and so on
+    found = list(_blocks(page, {} if containers is None else containers, controls))
+    length = [0] * len(controls)
+    for block in found:
+        length[block.form] += 0 if block.furniture else len(block.text)
+    for block in found:
+        own = length[block.form]
+        block.furniture = block.furniture or block.form > 0 and (own <= FORM_SHARE * sum(length) or own <= FORM_TEXT * controls[block.form])
+    return found
+
+
+def _blocks(page: str, containers: dict[tuple[int, bool], int], controls: list[int]) -> Iterator[Block]:
+    stack: list[tuple[str, int, tuple, bool, bool, int]] = [("", 0, (), False, False, 0)]
     parts: list[str] = []
     at = 0
     for found in [*MARKUP.finditer(page), None]:
@@ -99,6 +115,8 @@ def blocks(page: str, containers: dict[tuple[int, bool], int] | None = None) ->
         tag = (found["tag"] or "").lower() if found else "end"
         if stack[-1][0] == "head" and (parts[-1].strip() or (tag and not (found and found["end"]) and tag not in IN_HEAD)):
             stack.pop()
+        if tag in CONTROLS and not found["end"]:
+            controls[stack[-1][5]] += 1
         if not tag or tag in INLINE:
             continue
         if text := " ".join(html.unescape("".join(parts)).split()):
@@ -110,12 +128,14 @@ def blocks(page: str, containers: dict[tuple[int, bool], int] | None = None) ->
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), len(stack))
             del stack[depth:]
         else:
-            _, parent, path, furniture, main = stack[-1]
+            _, parent, path, furniture, main, form = stack[-1]
+            if tag == "form" and not form:
+                form = len(controls)
+                controls.append(0)
             names = " ".join(n.strip("\"'").lower() for n in NAMES.findall(found["marks"]))
             token = _token(parent, f"<{tag}>" if tag in FRAMES else f"<{tag} {re.sub('[0-9]+', '0', names)}>")
-            if containers is not None:
-                containers[token, main] = containers.get((token, main), 0) + 1
-            stack.append((tag, token, path if tag in FRAMES else (*path, token), furniture or _is_furniture(tag, names, main), main or tag in MAIN))
+            containers[token, main] = containers.get((token, main), 0) + 1
+            stack.append((tag, token, path if tag in FRAMES else (*path, token), furniture or _is_furniture(tag, names, main), main or tag in MAIN, form))
 
 
 def _is_smaller_part(some: list[Block], rest: list[Block]) -> bool:
@@ -149,8 +169,8 @@ def _host(url: str):
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """``host, template``: the tokens of every host's template.
 
-    Two tokens are in one class if the sum of a hash of page and count is the same for both, so
-    occurrences are added up before the shuffle and never listed.
+    Two tokens are in one class if the hashes of their pages and counts combine to the same value,
+    so occurrences are combined before the shuffle and never listed. Repeated rows count once.
     """
 
     def tokens(batches):
@@ -170,9 +190,14 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
                 rows["count"] += counts.values()
             yield pa.RecordBatch.from_pydict(rows, pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.int64()), ("main", pa.bool_()), ("count", pa.int64())]))
 
-    read = pages.select(_host("url").alias("host"), F.xxhash64("url", "page_id").alias("page"), "html").where("host != ''")
+    read = pages.select(_host("url").alias("host"), F.xxhash64("url", "page_id", "html").alias("page"), "html").where("host != ''")
+    repeated = read.groupBy("page").count().where("count > 1").select("page")
+    read = read.join(repeated, "page", "left_anti").unionByName(read.join(repeated, "page", "left_semi").dropDuplicates(["page"])).select("host", "page", "html")
     occurrences = F.bit_xor(F.xxhash64("page", "count"))
     vectors = read.mapInArrow(tokens, TOKENS).groupBy("host", "token", "main").agg(F.count("*").alias("pages"), occurrences.alias("vector"))
+    path = new_run_dir(pages.sparkSession, "occurrences")
+    vectors.write.parquet(path)
+    vectors = pages.sparkSession.read.parquet(path)
     classes = vectors.groupBy("host", "pages", "vector").agg(F.count("*").alias("tokens")).where((F.col("pages") >= LEAST_PAGES) & (F.col("tokens") >= MAIN_TOKENS))
     pages_with = {token: F.max(F.when(F.col("token") == token, F.col("pages"))) for token in (PAGE, MAIN_PAGE)}
     sizes = vectors.where(F.col("token").isin(*pages_with)).groupBy("host").agg(pages_with[PAGE].alias("all_pages"), pages_with[MAIN_PAGE].alias("main_pages"))

@@ -8,16 +8,17 @@ proposals that no check can confirm.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-KINDS = ("email", "ip", "card", "phone", "iban")
+KINDS = ("email", "ip", "card", "phone", "iban", "secret")
 
-LOCAL = "A-Za-z0-9._%+-"
-LOCAL_END = re.compile(f"[{LOCAL}]*$")
+#: Characters of an email address before its @.
+LOCAL = string.ascii_letters + string.digits + "._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -25,6 +26,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?[0-9][ ()0-9-]{6,18}[0-9](?![\w-])")
 PHONE_WORDS = re.compile(r"(?i)\b(?:phone|mobile|cell|call|fax|tel|t[eé]l[eé]phone|telefon|tel[eé]fono|handy)\b")
+#: Keys whose published form shows what they are: of cloud accounts, code hosts, chat and payment
+#: services, signed web tokens, and private keys in text form.
+KNOWN_SECRET = re.compile(
+    r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|\bgh[pousr]_[A-Za-z0-9]{36,}|\bxox[abprs]-[A-Za-z0-9-]{10,}|\bsk_(?:live|test)_[A-Za-z0-9]{16,}"
+    r"|\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+)
+#: A name for something secret, and the value given to it.
+NAMED_SECRET = re.compile(r"""(?i)(?:token|secret|passw(?:or)?d|pwd|(?:api|access|private|auth)[_ -]?key)["']?\s{0,3}[:=]\s{0,3}["']?([^\s"',;<>]{8,})""")
 #: Characters before a span in which a context word counts.
 NEAR = 40
 #: Scores: a proposal alone, what a context word adds, a checked span, and the least to keep.
@@ -59,7 +68,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
     done = 0
     at = text.find("@")
     while at >= 0:
-        start = at - len(text[done:at]) + LOCAL_END.search(text[done:at]).start() if done < at else at
+        start = done + len(text[done:at].rstrip(LOCAL))
         found = DOMAIN.match(text, at) if start < at else None
         if found:
             yield start, found.end()
@@ -78,6 +87,17 @@ def _ibans(text: str) -> Iterator[tuple[int, int]]:
                 break
 
 
+def _secrets(text: str) -> Iterator[Span]:
+    """Keys of a known form, and values with letters and digits that are given to a secret name."""
+    done = 0
+    known = [Span("secret", *found.span(), CHECKED) for found in KNOWN_SECRET.finditer(text)]
+    named = [Span("secret", *found.span(1), PROPOSED + CONTEXT) for found in NAMED_SECRET.finditer(text) if re.search("[0-9]", found[1]) and re.search("[A-Za-z]", found[1])]
+    for span in sorted(known + named, key=lambda s: (s.start, -s.end)):
+        if span.start >= done:
+            yield span
+            done = span.end
+
+
 def checked_spans(text: str) -> list[Span]:
     """Spans that a check confirms: emails, IP addresses, payment cards, international phone
     numbers; per kind leftmost first and without overlap."""
@@ -95,10 +115,10 @@ def checked_spans(text: str) -> list[Span]:
 
 
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
-    """The checked spans, and all spans: also bank accounts, and phone numbers without a country
-    code that a context word supports. Both by kind, then start."""
+    """The checked spans, and all spans: also bank accounts, keys and passwords, and phone numbers
+    without a country code that a context word supports. Both by kind, then start."""
     checked = checked_spans(text)
-    more = [Span("iban", *s, CHECKED) for s in _ibans(text)]
+    more = [*(Span("iban", *s, CHECKED) for s in _ibans(text)), *_secrets(text)]
     if PHONE_WORDS.search(text):
         for found in LOCAL_PHONE.finditer(text):
             score = PROPOSED + CONTEXT * bool(PHONE_WORDS.search(text, max(0, found.start() - NEAR), found.start()))

@@ -12,10 +12,12 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
+from salesmart.llm.blocks import slices
 from salesmart.llm.bpe import Vocabulary
 from salesmart.llm.memo import Memo
 
@@ -95,10 +97,14 @@ class PieceCodec:
             yield PART.findall(text, at, end)
             at = end
 
+    def encode_slices(self, text: str) -> Iterator[np.ndarray]:
+        """All ids of ``text``, without begin or end ids, some at a time."""
+        for parts in self._parts(text):
+            yield np.fromstring(",".join(map(self._text_of, parts)), np.int32, sep=",")
+
     def encode(self, text: str) -> list[int]:
         """All ids of ``text``, without begin or end ids."""
-        found = (self._text_of(part) for parts in self._parts(text) for part in parts)
-        return [int(i) for ids in found for i in ids.split(",")]
+        return [i for ids in self.encode_slices(text) for i in ids.tolist()]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts in front. Each byte that
@@ -139,8 +145,10 @@ def encode_documents(docs: DataFrame, model_file: str | None = None) -> DataFram
 
     def encode(batches):
         for batch in batches:
-            ids = [codec(model_file).encode(text or "") for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            for rows in slices(batch, 1, SLICE):
+                ids = [np.concatenate([np.zeros(0, np.int32), *codec(model_file).encode_slices(text.as_py() or "")]) for text in rows["text"]]
+                ends = np.cumsum([0, *map(len, ids)])
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(ids))], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 

@@ -23,6 +23,8 @@ from salesmart.session import new_run_dir
 
 #: Bytes of a repeat, and of the beginning that sorts a suffix.
 WINDOW, BEGINNING = 400, 200
+#: Bytes that are hashed at once; each takes about 80 bytes of memory meanwhile.
+SLICE = 256 << 10
 #: Batches that a whole corpus is added in.
 BATCHES = 4
 #: Per distinct stretch of a block: its suffix, the whole stretch, and its first and last place.
@@ -31,41 +33,58 @@ RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: l
 
 
 class Stretches:
-    """The texts of a block cut into stretches of windows that share their chosen suffix."""
+    """The texts of a block cut into stretches of windows that share their chosen suffix: where
+    each starts and ends, the suffix's key, and a hash of the whole stretch."""
 
     def __init__(self, texts: list[bytes]):
-        self.values = BYTE_VALUES[np.frombuffer(b"".join(texts), np.uint8)]
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
         self.borders = np.cumsum([0, *map(len, texts)])
-        empty = np.zeros(0, np.int64)
-        self.starts, self.ends, self.keys, self.whole = empty, empty, empty.astype(np.uint64), empty.astype(np.uint64)
-        if len(self.values) < WINDOW:
-            return
-        least, offset, width = window_hashes(self.values, BEGINNING), np.zeros(len(self.values) - BEGINNING + 1, np.uint8), 1
+        long = np.flatnonzero(np.diff(self.borders) >= WINDOW)
+        self.first, self.last = self.borders[long], self.borders[long + 1] - WINDOW + 1  # of each text's windows
+        found = [self._between(at, at + SLICE) for at in range(0, len(self.data) - WINDOW + 1, SLICE)]
+        empty = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+        self.starts, self.ends, self.keys, self.whole = map(np.concatenate, zip(empty, *found))
+
+    def _between(self, low: int, high: int) -> tuple[np.ndarray, ...]:
+        """Stretches that start from ``low`` to before ``high``. None is longer than the windows
+        that can choose one suffix, so a little more text shows where the last one ends."""
         reach = WINDOW - BEGINNING + 1
+        before = max(0, low - 1)
+        values = BYTE_VALUES[self.data[before : high + reach + WINDOW]]
+        least, offset, width = window_hashes(values, BEGINNING), np.zeros(len(values) - BEGINNING + 1, np.uint8), 1
         while width < reach:
             step = min(width, reach - width)
             later = least[step:] < least[:-step]
             least, offset = np.minimum(least[step:], least[:-step]), np.where(later, offset[step:] + np.uint8(step), offset[:-step])
             width += step
-        places = np.arange(len(least))
-        inside = np.zeros(len(self.values) + 1, np.int8)  # +1 where a text's windows begin, -1 after their end
-        long = np.flatnonzero(np.diff(self.borders) >= WINDOW)
-        inside[self.borders[long]] += 1
-        inside[self.borders[long + 1] - WINDOW + 1] -= 1
-        valid = np.cumsum(inside[: len(least)]) > 0
-        chosen = np.where(valid, places + offset, -1)
-        change = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
-        stop = np.append(change[1:], len(least))
-        self.starts, self.ends = change[valid[change]], stop[valid[change]]
-        self.keys = least[self.starts]
-        self.whole = span_hashes(self.values, self.starts, self.ends + WINDOW - 1)
+        inside = np.zeros(len(least), np.int8)
+        inside[0] = np.searchsorted(self.first, before, "right") - np.searchsorted(self.last, before, "right")
+        for borders, change in ((self.first, 1), (self.last, -1)):
+            here = slice(*np.searchsorted(borders, [before + 1, before + len(least)]))
+            inside[borders[here] - before] += change
+        valid = np.cumsum(inside, dtype=np.int8) > 0
+        chosen = np.where(valid, np.arange(len(least)) + offset, -1)
+        starts = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
+        ends = np.append(starts[1:], len(least))
+        own = valid[starts] & (starts >= low - before) & (starts < high - before)
+        starts, ends = starts[own], ends[own]
+        return starts + before, ends + before, least[starts], span_hashes(values, starts, ends + WINDOW - 1)
 
     def marked(self, which: np.ndarray) -> np.ndarray:
         """Marks every window start of the stretches that ``which`` selects."""
-        edges = np.zeros(len(self.values) + 1, np.int64)
+        edges = np.zeros(len(self.data) + 1, np.int8)
         edges[self.starts[which]] += 1
         edges[self.ends[which]] -= 1
-        return np.cumsum(edges[:-1]) > 0
+        return np.cumsum(edges[:-1], dtype=np.int8) > 0
+
+    def windows(self, at: np.ndarray) -> np.ndarray:
+        """Hashes of the windows that start at ``at``, in ascending order."""
+        found = [np.zeros(0, np.uint64)]
+        for low in range(0, len(self.data), SLICE):
+            here = at[slice(*np.searchsorted(at, [low, low + SLICE]))]
+            if len(here):
+                found.append(window_hashes(BYTE_VALUES[self.data[low : low + SLICE + WINDOW - 1]], WINDOW)[here - low])
+        return np.concatenate(found)
 
 
 def index_entries(packed: DataFrame) -> DataFrame:
@@ -147,7 +166,7 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
                 if len(partly):
                     own = Stretches(B.unpack(batch["docs"][row].as_py())[2])
                     at = np.flatnonzero(own.marked(contains(partly, own.whole)))
-                    yield B.key_rows(batch["block"][row].as_py(), *B.grouped(window_hashes(own.values, WINDOW)[at], at))
+                    yield B.key_rows(batch["block"][row].as_py(), *B.grouped(own.windows(at), at))
 
     def remove(batches):
         for batch in batches:
@@ -155,10 +174,10 @@ def remove_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
                 ids, _, texts = B.unpack(batch["docs"][row].as_py())
                 own = Stretches(texts)
                 whole, partly, windows = (np.sort(B.numbers(batch[c][row]).view(np.uint64)) for c in ("whole", "partly", "windows"))
-                starts = own.marked(contains(whole, own.whole)).astype(np.int64)
+                starts = own.marked(contains(whole, own.whole))
                 if len(windows):
                     at = np.flatnonzero(own.marked(contains(partly, own.whole)))
-                    starts[at[contains(windows, window_hashes(own.values, WINDOW)[at])]] = 1
+                    starts[at[contains(windows, own.windows(at))]] = True
                 gone = covered(starts, WINDOW)
                 found = []
                 for text, start, end in zip(texts, own.borders[:-1], own.borders[1:]):
