@@ -19,9 +19,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     languages = language.learn_languages(docs)
     if languages.empty:
         return docs
-    found = language.identify_languages(docs, languages)
+    numbered = docs.toDF(*(c if c in ("text", "lang") else f"column{k}" for k, c in enumerate(docs.columns)))
+    found = language.identify_languages(numbered, languages)
     labelled = found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred"))
-    return labelled.select(*(F.col(f"`{c}`") for c in docs.columns))
+    return labelled.select(*numbered.columns).toDF(*docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
