@@ -9,6 +9,7 @@ from salesmart.operators import marts
 from salesmart.operators import products as pr
 from salesmart.operators import reconcile as rc
 from salesmart.operators import revenue as rv
+from salesmart.operators import repurchase
 from salesmart.operators.history import product_price_history
 
 
@@ -234,3 +235,8 @@ def repeat_purchase_interval_by_category(spark: SparkSession, root: str) -> Data
 def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly revenue as known at each month's close, and as restated since."""
     return rv.month_close_restatement(Inputs(spark, root).bronze("orders"))
+
+
+def repurchase_scores(spark: SparkSession, root: str, as_of: str = "2024-10-01", horizon_days: int = repurchase.HORIZON_DAYS) -> DataFrame:
+    """How likely each customer was, on a past day, to buy again soon, and whether they did."""
+    return repurchase.repurchase_scores(Inputs(spark, root).orders, as_of, horizon_days)
