@@ -74,13 +74,17 @@ def ingest_bronze(landed: Mapping[str, DataFrame], wh: Warehouse, only_new: bool
     copies, as an append-only history must, and the load label lets silver
     tell the copies apart: the newest delivery of an order's lines is the
     newest load of its newest file, not both. With ``only_new`` files that an
-    earlier load brought are left out."""
+    earlier load brought are left out. Rows of erased customers are never
+    stored again."""
     spark = next(iter(landed.values())).sparkSession
+    wh.finish_rewrites(spark)
     files = {}
     tag = load_tag()
     for feed, df in landed.items():
         if only_new:
             df = df.join(wh.loaded_files(spark, feed).select("source_file").distinct(), "source_file", "left_anti")
+        if feed == "customers":
+            df = df.join(wh.erased(spark), "customer_id", "left_anti").select(df.columns)
         batch = bronze_from_landing(df, feed).withColumn("_load", F.lit(tag))
         append_table(batch, wh.path("bronze", feed), partition_by=["_load"])
         files[feed] = wh.finish_load(spark, feed, tag)

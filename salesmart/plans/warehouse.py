@@ -1,15 +1,18 @@
 """Where each layer's tables are stored under one warehouse folder, and the
 warehouse's own records of what was loaded and published.
 
-Two small append-only tables live beside the layers. ``_loads`` names the
+Small append-only tables live beside the layers. ``_loads`` names the
 landed files of every finished bronze load; rows of a load that is not listed
 there, because its job died, are never read. ``_versions`` lists every
-published version of the gold tables. Each record is appended as one file, so
-readers see a whole load or version or nothing, and any process that opens the
-folder finds the same state. One job at a time may write to a warehouse.
+published version of the gold tables. ``_erased`` holds the ids of customers
+whose data may not be stored again, ``_rewrites`` the tables that were replaced
+in place. Each record is appended as one file, so readers see a whole load or
+version or nothing, and any process that opens the folder finds the same state.
+One job at a time may write to a warehouse.
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,10 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.schemas import GOLD_TABLES, bronze_schema
-from salesmart.sources.tables import path_exists, read_table
+from salesmart.sources.tables import overwrite_table, path_exists, read_table
 
 LOADS = "feed string, load string, source_file string"
 VERSIONS = "table_name string, version int, operation string, row_count bigint, restored_from int, folder string"
+ERASED = "customer_id string, request string"
+REWRITES = "folder string, partition_by array<string>, staged string, finished boolean"
 
 
 @dataclass
@@ -47,11 +52,40 @@ class Warehouse:
 
     def finish_load(self, spark: SparkSession, feed: str, load: str) -> int:
         """Make a stored load of a feed readable; returns its number of files."""
-        stored = self._bronze(spark, feed).where(F.col("_load") == load)
+        stored = self.stored_bronze(spark, feed).where(F.col("_load") == load)
         files = stored.select(F.lit(feed).alias("feed"), F.lit(load).alias("load"), F.col("_source_file").alias("source_file"))
         self._record(files.distinct(), "_loads")
         return self.loaded_files(spark, feed).where(F.col("load") == load).count()
 
+    def erased(self, spark: SparkSession, request: str | None = None) -> DataFrame:
+        """``customer_id`` of everybody whose data was erased, or of those in one request."""
+        records = self._records(spark, "_erased", ERASED)
+        return (records.where(F.col("request") == request) if request else records).select("customer_id").distinct()
+
+    def remember_erased(self, ids: DataFrame) -> DataFrame:
+        """Keep these customers' rows out of all later loads; returns the ids as stored."""
+        request = uuid.uuid4().hex
+        self._record(ids.select("customer_id", F.lit(request).alias("request")), "_erased")
+        return self.erased(ids.sparkSession, request)
+
+    def rewrite(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """Replace a stored table, which ``rows`` may be read from. The new rows are stored whole
+        beside it first, so that ``finish_rewrites`` can go on after a stop."""
+        staged = f"_staged/{uuid.uuid4().hex}"
+        rows.write.parquet(self.path(staged))
+        self._record(rows.sparkSession.createDataFrame([(folder, list(partition_by), staged, False)], REWRITES), "_rewrites")
+        self.finish_rewrites(rows.sparkSession)
+
+    def finish_rewrites(self, spark: SparkSession) -> None:
+        """Write every stored replacement over its table, and empty the stored copy."""
+        records = self._records(spark, "_rewrites", REWRITES)
+        done = records.where("finished").select("staged")
+        for r in records.join(done, "staged", "left_anti").collect():
+            table = spark.read.parquet(self.path(r.staged))
+            overwrite_table(table, self.path(r.folder), r.partition_by)
+            self._record(spark.createDataFrame([(r.folder, r.partition_by, r.staged, True)], REWRITES), "_rewrites")
+            spark.createDataFrame([], "emptied boolean").write.mode("overwrite").parquet(self.path(r.staged))
+
     def versions(self, spark: SparkSession) -> DataFrame:
         """Every published version of the gold tables; the highest of a table is its current one."""
         newest = F.max("version").over(Window.partitionBy("table_name"))
@@ -82,7 +116,8 @@ class Warehouse:
             raise ValueError(f"no such version of {name} in {self.root}: {version or 'current'}")
         return self.path(found.folder)
 
-    def _bronze(self, spark: SparkSession, feed: str) -> DataFrame:
+    def stored_bronze(self, spark: SparkSession, feed: str) -> DataFrame:
+        """All stored rows of a feed with their load, also of loads that did not finish."""
         schema = T.StructType([*bronze_schema(feed).fields, T.StructField("_load", T.StringType())])
         return read_table(spark, self.path("bronze", feed), schema)
 
@@ -94,5 +129,5 @@ class Warehouse:
             return read_table(spark, self.gold_path(spark, name, version), GOLD_TABLES[name][0])
         if layer == "bronze":
             loads = [r.load for r in self.loaded_files(spark, name).select("load").distinct().collect()]
-            return self._bronze(spark, name).where(F.col("_load").isin(loads))
+            return self.stored_bronze(spark, name).where(F.col("_load").isin(loads))
         return read_table(spark, self.path(layer, name))

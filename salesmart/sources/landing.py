@@ -78,12 +78,13 @@ def read_landing_table(spark: SparkSession, path: str, schema: StructType | None
     return reader.parquet(path)
 
 
-def bronze_from_landing(landed: DataFrame, source_name: str) -> DataFrame:
+def bronze_from_landing(landed: DataFrame, source_name: str, schema: StructType | None = None) -> DataFrame:
     """Bronze rows of a feed: the payload unchanged (NULL stays NULL, empty
     text stays empty, exact repeats kept) plus ``_ingestion_timestamp`` (when
     the file landed), ``_source_file`` and ``_source_name``. Raises when the
-    landed columns are not the declared ones, before anything is written."""
-    schema = FILE_SCHEMAS[source_name]
+    landed columns are not the declared ones, before anything is written.
+    ``schema`` declares others for files from before or after a feed changed."""
+    schema = schema or FILE_SCHEMAS[source_name]
     payload = StructType([f for f in landed.schema.fields if f.name not in FILE_COLUMNS])
     differences = [d for d in compare_schemas(schema, payload) if d[3] != "same"]
     if differences:

@@ -3,7 +3,8 @@
 * Bronze is append-only history. Before appending, the batch's schema is
   compared with the stored one, and a batch with new or changed columns is
   refused before anything is written (Parquet itself would accept it and fail
-  on a later read).
+  on a later read). ``approve_columns`` lets a history grow: the approved schema
+  is kept beside the data, and older rows read as NULL in the new columns.
 * Silver is rebuilt and overwritten, rows and schema.
 * Gold is overwritten partitioned; partition columns are read back under a
   declared schema, so month '01' stays the text '01' and NULL partitions stay
@@ -13,11 +14,12 @@ Writers return the number of rows written, counted by an ``Observation``
 during the write itself rather than by a second pass over the data.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -80,6 +82,35 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
+def _approvals(path: str) -> str:
+    # Readers of the table pass over folders whose name begins with an underscore.
+    return f"{path}/_approved_schemas"
+
+
+def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType:
+    """A stored table's columns: the schema approved last, or that of its files."""
+    if path_exists(spark, _approvals(path)):
+        newest = spark.read.parquet(_approvals(path)).orderBy(F.desc("approved_at")).first()
+        return StructType.fromJson(json.loads(newest["schema"]))
+    return spark.read.format(fmt).load(path).schema
+
+
+def approve_columns(spark: SparkSession, path: str, columns: Sequence[StructField], fmt: str = "parquet") -> StructType:
+    """Let batches with these new columns be appended from now on; nothing that is stored is
+    rewritten. Returns the table's new schema. A column that is there already, under any case, is
+    refused: its type can't change."""
+    stored = stored_schema(spark, path, fmt)
+    known = {f.name.lower() for f in stored}
+    for column in columns:
+        if column.name.lower() in known:
+            raise SchemaMismatch([(column.name, "stored", column.dataType.simpleString(), "changed")])
+        known.add(column.name.lower())
+    grown = StructType([*stored, *(StructField(c.name, c.dataType) for c in columns)])
+    record = spark.createDataFrame([(grown.json(),)], "schema string").withColumn("approved_at", F.current_timestamp())
+    record.coalesce(1).write.mode("append").parquet(_approvals(path))
+    return grown
+
+
 def _counted_write(df: DataFrame, write) -> int:
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -95,7 +126,7 @@ def append_table(
     appended."""
     spark = df.sparkSession
     if table_exists(spark, path, fmt):
-        stored = spark.read.format(fmt).load(path).schema
+        stored = stored_schema(spark, path, fmt)
         diffs = compare_schemas(stored, df.schema)
         if not schema_accepts(diffs):
             raise SchemaMismatch([d for d in diffs if d[3] != "same"])
