@@ -13,6 +13,8 @@ from salesmart.functions._cols import as_col
 
 CENTS = "decimal(38,2)"
 WHOLE = "decimal(38,0)"
+#: From here on a double has no cents, and division as doubles loses nothing.
+NO_CENTS = 2.0**53 / 100
 
 
 def _cents(c) -> Column:
@@ -33,6 +35,14 @@ def round_half_away(num, den) -> Column:
     return F.when(den != 0, signed)
 
 
+def _divide_money(num, den) -> Column:
+    """num / den for money num and a whole number den, rounded half away from zero to cents; NULL
+    when den is 0 or NULL."""
+    large = F.abs(num.cast("double")) >= NO_CENTS
+    exact = (round_half_away(_cents(F.when(~large, num)), den) / 100).cast("double")
+    return F.when(large, F.try_divide(num.cast("double"), as_col(den).cast("double"))).otherwise(exact)
+
+
 def exact_sum(c) -> Column:
     """Aggregate: sum of non-NULL money, exact to the cent; NULL if none."""
     return F.sum(as_col(c).cast(CENTS)).cast("double")
@@ -55,14 +65,13 @@ def money_mean(c) -> Column:
     """Aggregate: mean of non-NULL money rounded half away from zero to cents;
     NULL if none."""
     amount = as_col(c).cast(CENTS)
-    total_cents = (F.sum(amount) * 100).cast(WHOLE)
-    return (round_half_away(total_cents, F.count(amount)) / 100).cast("double")
+    return _divide_money(F.sum(amount), F.count(amount))
 
 
 def ratio_to_cents(num, den) -> Column:
     """num / den for money num and a count den, rounded half away from zero
     to cents; NULL when den is 0 or NULL."""
-    return (round_half_away(_cents(num), den) / 100).cast("double")
+    return _divide_money(as_col(num), den)
 
 
 def truncated_mean(c) -> Column:
@@ -77,5 +86,8 @@ def truncated_mean(c) -> Column:
 def growth_pct(current, previous) -> Column:
     """(current - previous) / previous x 100 on cent values, rounded half
     away from zero to 2 places; NULL when previous is NULL or 0."""
-    d = _cents(current) - _cents(previous)
-    return (round_half_away(d * 10000, _cents(previous)) / 100).cast("double")
+    now, before = as_col(current).cast("double"), as_col(previous).cast("double")
+    large = F.greatest(F.abs(now), F.abs(before)) >= NO_CENTS
+    last = _cents(F.when(~large, as_col(previous)))
+    exact = (round_half_away((_cents(F.when(~large, as_col(current))) - last) * 10000, last) / 100).cast("double")
+    return F.when(large, F.round(F.try_divide(now - before, before) * 100, 2)).otherwise(exact)

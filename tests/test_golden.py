@@ -26,17 +26,18 @@ def _items_from(orders):
 
 @pytest.fixture(scope="module")
 def sample(spark):
+    # Made up for this test, with sums that are easy to work out by hand.
     amounts = [
-        ("2024-01-05", "1299.00", "101", "completed"),
-        ("2024-01-08", "549.50", "102", "completed"),
-        ("2024-01-12", "89.99", "103", "shipped"),
-        ("2024-01-20", "3499.00", "101", "completed"),
-        ("2024-01-25", "650.00", "104", "cancelled"),
-        ("2024-02-02", "129.00", "105", "completed"),
-        ("2024-02-10", "2199.00", "102", "shipped"),
-        ("2024-02-14", "549.50", "106", "completed"),
-        ("2024-02-20", "79.00", "107", "completed"),
-        ("2024-03-01", "89.99", "108", "shipped"),
+        ("2023-11-03", "400.00", "A", "completed"),
+        ("2023-11-09", "250.25", "B", "shipped"),
+        ("2023-11-30", "1200.00", "A", "completed"),
+        ("2023-12-01", "75.50", "C", "returned"),
+        ("2023-12-15", "3000.00", "D", "completed"),
+        ("2023-12-24", "24.50", "B", "pending"),
+        ("2023-12-31", "500.00", "A", "completed"),
+        ("2024-01-02", "60.00", "E", "cancelled"),
+        ("2024-01-10", "40.00", "E", "completed"),
+        ("2024-01-20", "1001.00", "B", "shipped"),
     ]
     rows = [
         (f"ORD{i:03d}", cust, f"PRD{i:03d}", d, a, s, "1", T1, "/landing/orders/a.csv", "orders")
@@ -51,9 +52,9 @@ def test_sample_monthly_and_growth(sample):
     monthly = marts.monthly_revenue(items, orders, run_ts=RUN_TS)
     got = [tuple(r) for r in views.vw_monthly_revenue(monthly).collect()]
     assert got == [
-        ("2024", "01", 6087.49, 5, 4, 1217.50, 3499.00, None),
-        ("2024", "02", 2956.50, 4, 4, 739.13, 2199.00, -51.43),
-        ("2024", "03", 89.99, 1, 1, 89.99, 89.99, -96.96),
+        ("2023", "11", 1850.25, 3, 2, 616.75, 1200.00, None),
+        ("2023", "12", 3600.00, 4, 4, 900.00, 3000.00, 94.57),
+        ("2024", "01", 1101.00, 3, 2, 367.00, 1001.00, -69.42),
     ]
     assert orders.where("is_high_value").count() == 3
 
@@ -61,12 +62,12 @@ def test_sample_monthly_and_growth(sample):
 def test_sample_kpis_and_segments(spark, sample):
     orders, items = sample
     monthly = marts.monthly_revenue(items, orders, run_ts=RUN_TS)
-    assert tuple(views.vw_kpi_summary(monthly).first()) == (9133.98, 10, 9, 682.21, 3499.00)
-    assert tuple(views.kpi_summary_exact(orders).first()) == (9133.98, 10, 8, 913.40, 3499.00)
+    assert tuple(views.vw_kpi_summary(monthly).first()) == (6551.25, 10, 8, 627.92, 3000.00)
+    assert tuple(views.kpi_summary_exact(orders).first()) == (6551.25, 10, 5, 655.13, 3000.00)
     customers = spark.createDataFrame([], "customer_id string, full_name string, email string, country_code string")
     clv = marts.customer_clv(items, orders, customers, run_ts=RUN_TS)
     summary = [tuple(r) for r in views.vw_clv_summary(clv).collect()]
-    assert summary == [("SILVER", 2, 7546.50, 3773.25, 2), ("BRONZE", 6, 1587.48, 264.58, 1)]
+    assert summary == [("SILVER", 3, 6375.75, 2125.25, 2), ("BRONZE", 2, 175.50, 87.75, 1)]
 
 
 @pytest.fixture(scope="module")
@@ -193,3 +194,11 @@ def test_empty_inputs(spark, edge):
     assert tuple(views.kpi_summary_exact(none).first())[1:3] == (0, 0)
     assert views.vw_kpi_summary(marts.monthly_revenue_order_grain(none)).count() == 1
     assert views.top_category(items.limit(0), products).count() == 0
+
+
+def test_one_absurd_amount_stops_no_table(spark):
+    rows = [(f"o{k}", "c1", None, d, a, None, None, T1, "/f.csv", "orders") for k, (d, a) in enumerate([("2024-01-01", "1" + "0" * 31), ("2024-01-02", "5"), ("2024-02-01", "10"), ("2024-03-01", "25")])]
+    orders = silver.silver_orders(_orders(spark, rows), as_of=AS_OF, run_ts=RUN_TS)
+    months = views.vw_monthly_revenue(marts.monthly_revenue_order_grain(orders, run_ts=RUN_TS)).collect()
+    assert [(r.total_revenue, r.avg_order_value, r.mom_revenue_growth_pct) for r in months] == [(1e31, 5e30, None), (10.0, 10.0, -100.0), (25.0, 25.0, 150.0)]
+    assert marts.customer_clv_order_grain(orders, spark.createDataFrame([], "customer_id string, full_name string, email string, country_code string")).first().avg_order_value == 2.5e30
