@@ -70,18 +70,22 @@ def customer_history(bronze: DataFrame, default_country: str = "IN") -> DataFram
     return periods(customer_versions(bronze, default_country), "customer_id", CUSTOMER_ATTRS)
 
 
+def price_versions(bronze: DataFrame) -> DataFrame:
+    """One parsed price per product and landing time: (product_id, price, _ingestion_timestamp)."""
+    valid = require_fields(bronze, PRODUCT_REQUIRED)
+    chosen = _per_landing(
+        valid, "product_id", ("product_name", "category", "price", "attributes", "tags")
+    )
+    return chosen.select("product_id", parse_money("price").alias("price"), "_ingestion_timestamp")
+
+
 def product_price_history(
     bronze: DataFrame,
     tiers: Sequence[float] = PRICE_TIER_BOUNDS,
     labels: Sequence[str] = PRICE_TIER_LABELS,
 ) -> DataFrame:
     """Periods of each product's list price, with its price tier."""
-    valid = require_fields(bronze, PRODUCT_REQUIRED)
-    chosen = _per_landing(
-        valid, "product_id", ("product_name", "category", "price", "attributes", "tags")
-    )
-    priced = chosen.select("product_id", parse_money("price").alias("price"), "_ingestion_timestamp")
-    return periods(priced, "product_id", ("price",)).select(
+    return periods(price_versions(bronze), "product_id", ("price",)).select(
         "product_id",
         "price",
         below_tiers("price", tiers, labels).alias("price_tier"),
@@ -106,17 +110,3 @@ def order_status_history(bronze: DataFrame) -> DataFrame:
         F.col("valid_from").alias("status_from"),
         F.col("valid_to").alias("status_to"),
     )
-
-
-def merge_history(stored: DataFrame, incoming: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
-    """Merge new per-landing versions (key, attrs, _ingestion_timestamp),
-    landed after everything stored, into a stored history: the open period
-    of a key is closed when its values change, and keys not in the batch are
-    untouched. Only keys present in the batch are recomputed."""
-    touched = incoming.select(key).distinct()
-    keep = stored.join(touched, key, "left_anti")
-    redo = stored.join(touched, key, "left_semi").select(
-        key, *attrs, F.col("valid_from").alias("_ingestion_timestamp")
-    )
-    rebuilt = periods(redo.unionByName(incoming.select(key, *attrs, "_ingestion_timestamp")), key, attrs)
-    return keep.unionByName(rebuilt.select(*stored.columns))

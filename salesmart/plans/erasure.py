@@ -11,9 +11,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.plans.histories import contact_history
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import GOLD_TABLES
-from salesmart.sources.tables import read_table, table_exists
+from salesmart.sources.tables import path_exists, read_table
 
 #: What each table holds about a person besides the customer id and their orders.
 DETAILS = ("full_name", "email", "phone", "country_code")
@@ -60,9 +61,9 @@ def erase_customers(spark: SparkSession, wh: Warehouse, customer_ids: DataFrame)
 
     if some:
         change("bronze/customers", wh.stored_bronze(spark, "customers"), _drop, ["_load"])
-        for name in ("customers", "customer_history"):
-            if table_exists(spark, wh.path("silver", name)):
-                change(f"silver/{name}", read("silver", name), _drop)
+        change("silver/customers", read("silver", "customers"), _drop)
+        if path_exists(spark, wh.path("silver", "customer_history")):
+            change("silver/customer_history", contact_history(spark, wh.path("silver", "customer_history")).stored(), _drop, ["load"])
         schema, partition_by, _ = GOLD_TABLES["customer_clv"]
         for r in wh.versions(spark).where("table_name = 'customer_clv'").select("folder").distinct().collect():
             change(r.folder, read_table(spark, wh.path(r.folder), schema), _blank, partition_by)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import marts, silver, views
+from salesmart.plans.histories import update_histories
 from salesmart.plans.warehouse import Warehouse
 from pyspark.sql.types import StructType
 
@@ -194,13 +195,14 @@ def full_refresh(
 def refresh_warehouse(
     spark: SparkSession, landed: Mapping[str, DataFrame], wh: Warehouse, as_of=None, run_ts=None
 ) -> DataFrame:
-    """Load the landed files that the warehouse has not loaded yet, then
-    rebuild silver, gold and the views. One row per stored table with its rows
+    """Load the landed files that the warehouse has not loaded yet, merge them
+    into the histories, then rebuild silver, gold and the views. One row per stored table with its rows
     and, for bronze, the files loaded by this run. A run after a failure
     carries on with the files that are not recorded as loaded."""
     files = ingest_bronze(landed, wh, only_new=True)
     counts = bronze_counts(spark, wh)
     counts.update(build_silver(spark, wh, as_of=as_of, run_ts=run_ts))
+    update_histories(spark, wh)
     counts.update(build_gold(spark, wh, run_ts=run_ts))
     publish_views(spark, wh)
     rows = [(table, n, files.get(table.removeprefix("bronze_"))) for table, n in counts.items()]

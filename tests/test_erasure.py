@@ -10,7 +10,7 @@ from salesmart.plans import pipeline
 from salesmart.plans.erasure import erase_customers
 from salesmart.plans.warehouse import Warehouse
 
-STAMPS = ("_gold_timestamp", "_silver_timestamp", "_load")
+STAMPS = ("_gold_timestamp", "_silver_timestamp", "_load", "load")
 
 
 def rows(df):
@@ -55,7 +55,7 @@ def test_erased_everywhere_for_good(spark, landed, tmp_path):
     without = landed | {"customers": landed["customers"].join(ids, "customer_id", "left_anti").select(landed["customers"].columns)}
     other = Warehouse(str(tmp_path / "other"))
     pipeline.refresh_warehouse(spark, without, other, as_of="2025-06-01")
-    for layer, name in (("bronze", "customers"), ("silver", "customers"), ("gold", "customer_clv")):
+    for layer, name in (("bronze", "customers"), ("silver", "customers"), ("silver", "customer_history"), ("gold", "customer_clv")):
         assert rows(wh.read(spark, layer, name)) == rows(other.read(spark, layer, name))
 
     # Loading everything again doubles the history but brings nothing back.

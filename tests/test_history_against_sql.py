@@ -41,17 +41,27 @@ def test_last_status_equals_silver(spark, data_dir):
     assert last.exceptAll(silver).count() == 0 and silver.exceptAll(last).count() == 0
 
 
-def test_merging_later_deliveries_closes_open_periods(spark, data_dir):
-    from salesmart.functions import utc_date
+def test_loads_add_up_and_write_only_changes(spark, data_dir, tmp_path):
     from salesmart.jobs.inputs import Inputs
-    from salesmart.operators.history import CUSTOMER_ATTRS, customer_history, customer_versions, merge_history
+    from salesmart.operators.history import customer_history, customer_versions
+    from salesmart.plans.histories import contact_history
 
     bronze = Inputs(spark, f"{data_dir}/odd").bronze("customers")
-    cut = "2023-06-30"
-    early = bronze.where(utc_date("_ingestion_timestamp") <= cut)
-    late = bronze.where(utc_date("_ingestion_timestamp") > cut)
-    stored = customer_history(early)
-    merged = merge_history(stored, customer_versions(late), "customer_id", list(CUSTOMER_ATTRS))
+    versions = customer_versions(bronze)
+    late = F.col("_ingestion_timestamp") > F.lit("2023-06-30").cast("timestamp")
+    stored = contact_history(spark, str(tmp_path / "history"))
+    stored.merge(versions.where(~late), "1")
+    before = stored.read().where("is_current")
+    assert before.count() > 0
     full = customer_history(bronze)
-    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
-    assert stored.where("is_current").count() > 0
+    for _ in range(2):  # a load that is repeated changes nothing
+        stored.merge(versions.where(late), "2")
+        merged = stored.read().select(full.columns)
+        assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    second = stored.stored().where("load = '2'")
+    touched = versions.where(late).select("customer_id").distinct()
+    assert second.join(touched, "customer_id", "left_anti").isEmpty()
+    unchanged = full.where("is_current").join(before.select("customer_id", "valid_from"), ["customer_id", "valid_from"], "left_semi")
+    assert second.join(unchanged, ["customer_id", "valid_from"], "left_semi").isEmpty() and not unchanged.isEmpty()
+    stored.merge(versions, "3")  # all files once more
+    assert stored.read().select(full.columns).exceptAll(full).isEmpty() and stored.read().count() == full.count()
