@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs.inputs import Inputs
+from salesmart.operators import active_customers as ac
 from salesmart.operators import customers as cu
 from salesmart.operators import identity
 from salesmart.operators import marts
@@ -11,6 +12,7 @@ from salesmart.operators import reconcile as rc
 from salesmart.operators import revenue as rv
 from salesmart.operators import repurchase
 from salesmart.operators.history import product_price_history
+from salesmart.session import new_run_dir
 
 
 def _order_grain_clv(inp: Inputs) -> DataFrame:
@@ -240,3 +242,10 @@ def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
 def repurchase_scores(spark: SparkSession, root: str, as_of: str = "2024-10-01", horizon_days: int = repurchase.HORIZON_DAYS) -> DataFrame:
     """How likely each customer was, on a past day, to buy again soon, and whether they did."""
     return repurchase.repurchase_scores(Inputs(spark, root).orders, as_of, horizon_days)
+
+
+def active_customers_by_span(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Different customers in the last 3, 6 and 12 months of every month, from summaries stored in
+    ``dest``, a new folder unless given."""
+    dest = dest or new_run_dir(spark, "monthly-customers")
+    return ac.active_customers_by_span(ac.store_summaries(Inputs(spark, root).orders, dest))
