@@ -191,7 +191,10 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict(rows, pa.schema([("host", pa.string()), ("page", pa.int64()), ("token", pa.int64()), ("main", pa.bool_()), ("count", pa.int64())]))
 
     read = pages.select(_host("url").alias("host"), F.xxhash64("url", "page_id", "html").alias("page"), "html").where("host != ''")
-    repeated = read.groupBy("page").count().where("count > 1").select("page")
+    # Stored, so that Spark knows how few there are and leaves the pages where they lie.
+    path = new_run_dir(pages.sparkSession, "repeated-pages")
+    read.groupBy("page").count().where("count > 1").select("page").write.parquet(path)
+    repeated = pages.sparkSession.read.parquet(path)
     read = read.join(repeated, "page", "left_anti").unionByName(read.join(repeated, "page", "left_semi").dropDuplicates(["page"])).select("host", "page", "html")
     occurrences = F.bit_xor(F.xxhash64("page", "count"))
     vectors = read.mapInArrow(tokens, TOKENS).groupBy("host", "token", "main").agg(F.count("*").alias("pages"), occurrences.alias("vector"))
