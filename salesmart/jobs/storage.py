@@ -8,6 +8,7 @@ from salesmart.jobs.inputs import FEED_TABLES, Inputs
 from salesmart.operators.marts import sort_months
 from salesmart.plans import pipeline
 from salesmart.plans.incremental import merge_by_landing_year
+from salesmart.plans.kept_totals import CustomerValues, ProductTotals, apply_in_batches
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import GOLD_TABLES
 from salesmart.session import new_run_dir
@@ -88,3 +89,21 @@ def gold_monthly_revenue_incremental(spark: SparkSession, root: str) -> DataFram
         spark, inp.bronze("orders"), as_of=inp.as_of, run_ts=inp.run_ts
     )
     return sort_months(merge.gold())
+
+
+def gold_customer_clv_incremental(spark: SparkSession, root: str, batch_days: int = 60) -> DataFrame:
+    """Every customer's lifetime value, kept current while orders and contact details land,
+    ``batch_days`` landing days at a time."""
+    inp, path = Inputs(spark, root), new_run_dir(spark, "customer-values")
+    kept = CustomerValues(spark, path)
+    apply_in_batches(kept.apply, inp.bronze("orders"), inp.bronze("customers"), f"{path}/landed", batch_days)
+    return kept.table()
+
+
+def product_totals_incremental(spark: SparkSession, root: str, batch_days: int = 60) -> DataFrame:
+    """Every product's units, revenue and orders, kept current while order lines and catalogue
+    changes land, ``batch_days`` landing days at a time."""
+    inp, path = Inputs(spark, root), new_run_dir(spark, "product-totals")
+    kept = ProductTotals(spark, path)
+    apply_in_batches(kept.apply, inp.bronze("order_items"), inp.bronze("products"), f"{path}/landed", batch_days)
+    return kept.table()

@@ -73,6 +73,7 @@ SELECT * FROM (
 
 
 GOLD_TOP_PRODUCTS_SQL = gold_top_products_sql()
+PRODUCT_TOTALS_SQL = f"SELECT * EXCLUDE (revenue_rank) FROM ({gold_top_products_sql(1 << 62)})"
 
 
 def _clv(source: str, clock: str) -> str:
