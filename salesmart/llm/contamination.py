@@ -24,6 +24,8 @@ WINDOW = 10
 SHARD_BYTES = 4 << 20
 #: Benchmark text that is broadcast at once; more goes over the documents in further passes.
 BROADCAST_BYTES = 32 << 20
+#: Windows by which a match is made longer at once.
+STEP = 64
 #: After lower-casing, words are digits, the letters a to z, and everything beyond ASCII.
 BETWEEN = np.array([not (48 <= b <= 57 or 97 <= b <= 122 or b >= 128) for b in range(256)])
 
@@ -47,10 +49,17 @@ class Benchmark:
         self.shortest = int(words.counts[words.counts > 0].min(initial=WINDOW))
         length = np.minimum(words.counts[words.doc], WINDOW)
         at = np.flatnonzero(words.left >= length)
+        numbers = self.number(words.hashes)
+        low = suffix_keys(numbers, at, length[at])
+        # Windows that an item repeats are looked up once, at their first place.
+        _, window = np.unique(low, return_inverse=True)
+        _, once = np.unique(words.doc[at] * len(at) + window, return_index=True)
+        places = np.bincount(words.doc[at], minlength=len(items))
+        self.repeating = places > np.bincount(words.doc[at[once]], minlength=len(items))
+        self.windows = np.split(window, np.cumsum(places)[:-1])
+        self.low, self.window, at = low[once], window[once], at[once]
         self.length, self.item = length[at], words.doc[at]
         self.word = at - words.first[self.item]
-        numbers = self.number(words.hashes)
-        self.low = suffix_keys(numbers, at, self.length)
         self.high = suffix_keys(numbers, at, self.length, filler=0xFFFFFFFF)
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
@@ -66,6 +75,30 @@ def suffix_keys(numbers: np.ndarray, at: np.ndarray, length: np.ndarray, filler:
     return np.ascontiguousarray(words.astype(">u4")).view(f"S{4 * WINDOW}").ravel()
 
 
+def longest_matches(windows: np.ndarray, at: np.ndarray, found: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """For an item that repeats windows: from each place in the text where the last match has ended, the
+    longest one, as its place among ``at``, its word in the item and its number of windows.
+
+    ``windows`` are the item's, ``found`` those that begin at the ascending places ``at``.
+    """
+    order = np.argsort(windows, kind="stable")
+    names, padded = windows[order], np.append(windows, np.full(STEP, -1))
+    breaks = np.append(np.flatnonzero(np.diff(at) != 1) + 1, len(at))
+    start = 0
+    while start < len(at):
+        end = breaks[np.searchsorted(breaks, start, "right")]
+        begins = order[np.searchsorted(names, found[start]) : np.searchsorted(names, found[start], "right")]
+        size, width = 1, min(STEP, end - start - 1)
+        while width:
+            ahead = size + np.arange(width)
+            differs = padded[begins[:, None] + ahead] != found[start + ahead]
+            longer = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
+            begins, size = begins[longer == longer.max()], size + int(longer.max())
+            width = min(STEP, end - start - size) if longer.max() == width else 0
+        yield start, int(begins[0]), size
+        start += size
+
+
 def find_in_shard(texts: list[bytes], items: Benchmark) -> Iterator[tuple[int, np.ndarray, list[dict]]]:
     """Per text: its number of words, which of them an item's window covers, and the longest
     verbatim matches with their places."""
@@ -83,11 +116,16 @@ def find_in_shard(texts: list[bytes], items: Benchmark) -> Iterator[tuple[int, n
     query = np.repeat(np.arange(len(count)), count)
     at = suffixes[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
     # Windows that follow each other in both the item and the text are one longer match.
-    order = np.lexsort((at, at - items.word[query], items.item[query]))
+    order = np.lexsort((at, items.item[query]))
     query, at = query[order], at[order]
     item, word, doc = items.item[query], items.word[query], words.doc[at]
     new = np.ones(len(at), bool)
     new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (at[1:] - at[:-1] != 1) | (word[1:] - word[:-1] != 1)
+    for i in np.unique(item[items.repeating[item]]):
+        low, high = np.searchsorted(item, [i, i + 1])
+        new[low:high] = False
+        for k, begin, _ in longest_matches(items.windows[i], at[low:high], items.window[query[low:high]]):
+            new[low + k], word[low + k] = True, begin
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(at)) - 1 if len(first) else first
     size = at[last] - at[first] + items.length[query[last]]

@@ -127,6 +127,34 @@ def test_benchmark_passages_are_found(spark, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == sum(n for key, n in expected.items() if not key[2])
 
 
+def test_longest_matches_of_items_that_repeat_themselves():
+    rng = np.random.default_rng(4)
+    for _ in range(60):
+        item, text = (" ".join(rng.choice(["a", "b"], size, p=[0.9, 0.1])) for size in (40, 120))
+        have, words, at, expected = item.split(), text.split(), 0, []
+        while at + 10 <= len(words):
+            sizes = []
+            for k in range(len(have) - 9):
+                size = 0
+                while max(at + size - len(words), k + size - len(have)) < 0 and words[at + size] == have[k + size]:
+                    size += 1
+                sizes.append(size)
+            longest = max(sizes)
+            if longest >= 10:
+                expected.append({"item_id": "i", "item_word": sizes.index(longest), "doc_word": at, "n_words": longest})
+            at += max(1, longest - 9)
+        ((n_words, hit, matches),) = contamination.find_in_shard([text.encode()], contamination.Benchmark([("i", item)]))
+        assert n_words == 120 and matches == expected
+        assert hit.tolist() == [any(m["doc_word"] <= k < m["doc_word"] + m["n_words"] for m in expected) for k in range(120)]
+
+
+def test_a_million_equal_words():
+    items = contamination.Benchmark([(f"i{k}", "0 " * 50) for k in range(3)])
+    ((n_words, hit, matches),) = contamination.find_in_shard([b"0 " * 1_000_000], items)
+    assert n_words == 1_000_000 and hit.all()
+    assert len(matches) == 3 * -(-999_991 // 41) and max(m["n_words"] for m in matches) == 50
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert passages.remove_repeated_passages(none).count() == 0
