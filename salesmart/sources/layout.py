@@ -73,7 +73,7 @@ def cluster_table(
     keyed = keyed.repartitionByRange(*partition_by, "_zorder").sortWithinPartitions(
         *partition_by, "_zorder"
     )
-    return overwrite_table(keyed.drop("_zorder"), dest, partition_by)
+    return overwrite_table(keyed.drop("_zorder"), dest, partition_by, arranged=True)
 
 
 def file_ranges(df: DataFrame, partition_by: Sequence[str], column: str) -> DataFrame:

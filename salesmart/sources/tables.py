@@ -146,18 +146,20 @@ def overwrite_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     cluster_by: Sequence[str] = (),
+    arranged: bool = False,
 ) -> int:
     """Replace a table's rows and schema. With ``partition_by`` the whole
     table is replaced (static overwrite), one directory per partition value.
     With ``cluster_by`` rows are range-partitioned on the partition and
     cluster columns and sorted inside each file, so a large partition is split
-    across several files whose value ranges do not overlap. Returns rows
-    written."""
+    across several files whose value ranges do not overlap. Rows that are
+    ``arranged`` already, by the partition columns first, are written as they
+    lie. Returns rows written."""
     out = df
     if cluster_by:
         keys = [*partition_by, *cluster_by]
         out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    elif partition_by:
+    elif partition_by and not arranged:
         # Few files per partition value, and several writers for a large one.
         out = out.hint("rebalance", *partition_by)
 

@@ -10,7 +10,7 @@ from salesmart.plans import pipeline, pipeline_sql
 from salesmart.plans.warehouse import Warehouse
 from salesmart.schemas import GOLD_TABLES
 from salesmart.session import new_run_dir
-from salesmart.sources.layout import overlapping_file_pairs
+from salesmart.sources.layout import cluster_table, overlapping_file_pairs
 from tests.oracle import assert_same, duck
 
 
@@ -100,7 +100,6 @@ def test_quarantine_counts_per_reason(spark, data_dir, tmp_path):
 
 def test_zorder_clustering_keeps_rows(spark, tmp_path):
     from salesmart.schemas import CUSTOMER_CLV_SCHEMA
-    from salesmart.sources.layout import cluster_table, file_ranges
     from salesmart.sources.tables import overwrite_table, read_table
 
     rows = [
@@ -114,7 +113,6 @@ def test_zorder_clustering_keeps_rows(spark, tmp_path):
     back = read_table(spark, dest, CUSTOMER_CLV_SCHEMA)
     assert n == 401 and back.exceptAll(read_table(spark, src, CUSTOMER_CLV_SCHEMA)).count() == 0
     assert read_table(spark, src, CUSTOMER_CLV_SCHEMA).exceptAll(back).count() == 0
-    assert file_ranges(back, ["clv_segment"], "lifetime_value").count() >= 1
 
 
 def test_full_refresh_stops_at_first_failing_stage(spark, data_dir):
@@ -134,3 +132,21 @@ def test_full_refresh_stops_at_first_failing_stage(spark, data_dir):
         pipeline.full_refresh(spark, {f: inp.landed(f) for f in FEED_TABLES}, wh, as_of="2025-06-01")
     assert not os.path.exists(wh.path("silver", "orders"))
     assert not os.path.exists(wh.path("gold", "monthly_revenue"))
+
+
+def test_clustering_by_two_columns_narrows_both(spark, tmp_path):
+    rows = spark.range(8000).selectExpr("cast(id % 2 as string) as part", "id * 7919 % 1009 as x", "id * 104729 % 997 as y")
+    rows.write.partitionBy("part").parquet(f"{tmp_path}/before")
+    schema = rows.select("x", "y", "part").schema
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert cluster_table(spark, f"{tmp_path}/before", f"{tmp_path}/after", schema, ["part"], ["x", "y"]) == 8000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    after = spark.read.schema(schema).parquet(f"{tmp_path}/after")
+    assert after.exceptAll(rows.select("x", "y", "part")).count() == 0
+    area = (F.max("x") - F.min("x")) * (F.max("y") - F.min("y")) / F.lit(1009 * 997)
+    files = after.groupBy("part", F.col("_metadata.file_path")).agg(area.alias("area"), F.count(F.lit(1)).alias("n")).where("n > 100")
+    areas = [r.area for r in files.collect()]
+    # A file of rows in any other order spans nearly all values of both columns.
+    assert len(areas) >= 6 and sum(areas) / len(areas) < 0.5
