@@ -103,6 +103,13 @@ def silver_orders_as_of(spark: SparkSession, root: str, as_of_load: str = AS_OF_
     )
 
 
+def silver_orders_changes(
+    spark: SparkSession, root: str, from_load: str = AS_OF_LOAD, to_load: str = "2024-09-30 23:59:59Z"
+) -> DataFrame:
+    """Clean orders added or changed between two load times, with old and new values."""
+    return silver.silver_orders_changes(Inputs(spark, root).bronze("orders"), from_load, to_load)
+
+
 def enriched_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per clean line with its order, customer and product."""
     inp = Inputs(spark, root)

@@ -207,6 +207,28 @@ def silver_orders_as_of(
     return silver_orders(bronze_as_of(bronze, as_of_load), as_of, high_value, run_ts)
 
 
+def silver_orders_changes(bronze: DataFrame, from_load, to_load) -> DataFrame:
+    """Clean orders that were added or got other values after ``from_load``, up to ``to_load``
+    (inclusive), with the values before and after. Orders sent again with the same values are left
+    out. What landed in between always wins over what was there, so only the orders that it names
+    are looked up in the history."""
+    values = ("customer_id", "product_id", "order_date", "total_amount", "status", "quantity")
+    landed = F.col("_ingestion_timestamp")
+    later = silver_orders(bronze_as_of(bronze, to_load).where(landed > as_timestamp_col(from_load))).select("order_id", *values)
+    known = bronze_as_of(bronze, from_load).join(later.select("order_id"), "order_id", "left_semi")
+    earlier = silver_orders(known).select("order_id", F.struct(*values).alias("previous"))
+    is_new = F.col("previous").isNull()
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"previous.{c}")), F.lit(c)) for c in sorted(values)])
+    )
+    return (
+        later.join(earlier, "order_id", "left")
+        .withColumn("changed_columns", F.when(~is_new, differing))
+        .where(is_new | (F.size("changed_columns") > 0))
+        .select("order_id", F.when(is_new, "insert").otherwise("update").alias("change"), *values, "previous", "changed_columns")
+    )
+
+
 def silver_orders_rejects(landed: DataFrame) -> DataFrame:
     """Every landed order row that fails a check, repeats and superseded
     versions included, with the first reason that applies:

@@ -65,6 +65,20 @@ SILVER_ORDERS_AS_OF_SQL = silver_orders_sql(
     "_ingestion_timestamp <= TIMESTAMP '2024-06-30 23:59:59'"
 )
 
+_VALUES = ("customer_id", "product_id", "order_date", "total_amount", "status", "quantity")
+_DIFFERING = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in sorted(_VALUES))
+SILVER_ORDERS_CHANGES_SQL = f"""
+WITH b AS ({SILVER_ORDERS_AS_OF_SQL}),
+a AS ({silver_orders_sql("_ingestion_timestamp <= TIMESTAMP '2024-09-30 23:59:59'")}),
+c AS (
+  SELECT a.order_id, CASE WHEN b.order_id IS NULL THEN 'insert' ELSE 'update' END AS change,
+    {", ".join(f"a.{c}" for c in _VALUES)},
+    CASE WHEN b.order_id IS NOT NULL THEN {{{", ".join(f"'{c}': b.{c}" for c in _VALUES)}}} END AS previous,
+    CASE WHEN b.order_id IS NOT NULL THEN list_filter([{_DIFFERING}], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM a LEFT JOIN b ON a.order_id = b.order_id
+)
+SELECT * FROM c WHERE change = 'insert' OR len(changed_columns) > 0"""
+
 SILVER_CUSTOMERS_SQL = f"""
 WITH v AS (
   SELECT * FROM ({BRONZE_CUSTOMERS_SQL})
