@@ -8,7 +8,7 @@ the prediction enters the features, the outcomes that the model learns, or the m
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -56,8 +56,8 @@ def repurchase_scores(orders: DataFrame, as_of, horizon_days: int = HORIZON_DAYS
     as_of = as_date_col(as_of)
     path = new_run_dir(spark, "repurchase")
     last, year_ago = F.date_sub(as_of, horizon_days), F.add_months(as_of, -12)
-    customers_on_days(orders, [as_of, last, F.least(last, year_ago)], horizon_days).write.parquet(path)
-    rows = spark.read.parquet(path)
+    customers_on_days(orders, [as_of, last, F.least(last, year_ago)], horizon_days).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
     now, past = rows.where(F.col("day") == as_of), rows.where(F.col("day") < as_of)
     bought, not_bought = past.agg(F.count_if("bought_again"), F.count_if(~F.col("bought_again"))).first()
     if not bought or not not_bought:
@@ -65,6 +65,9 @@ def repurchase_scores(orders: DataFrame, as_of, horizon_days: int = HORIZON_DAYS
         return now.select("customer_id", share.alias("probability"), "bought_again")
     features = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     labelled = features.transform(past).withColumn("label", F.col("bought_again").cast("double"))
-    model = LogisticRegression(regParam=1e-4).fit(labelled)
+    # A model just fitted holds its training summary, and with that the session, which can't be sent
+    # to tasks once the session has observed a write. A stored model holds neither.
+    LogisticRegression(regParam=1e-4).fit(labelled).save(f"{path}/model")
+    model = LogisticRegressionModel.load(f"{path}/model")
     scored = model.transform(features.transform(now))
     return scored.select("customer_id", vector_to_array("probability")[1].alias("probability"), "bought_again")

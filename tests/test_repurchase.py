@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from salesmart.jobs.inputs import Inputs
@@ -39,6 +40,16 @@ def test_later_orders_change_no_probability(spark):
     assert not alone.bought_again.any() and known.bought_again.any()
 
 
+def test_scores_after_an_observed_write(spark):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    assert counted.get == {"rows": 3}
+    rng = random.Random(2)
+    rows = [(str(k), f"c{rng.randint(1, 60)}", day(rng.randint(1, 700))) for k in range(600)]
+    found = repurchase_scores(spark.createDataFrame(rows, SCHEMA), AS_OF).collect()
+    assert {r.customer_id for r in found} == {r[1] for r in rows} and all(0 < r.probability < 1 for r in found)
+
+
 def test_nothing_to_learn_from(spark):
     found = repurchase_scores(spark.createDataFrame([("1", "a", day(3))], SCHEMA), AS_OF).collect()
     assert [tuple(r) for r in found] == [("a", 0.5, False)]
