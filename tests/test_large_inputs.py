@@ -31,3 +31,11 @@ def test_inputs_measure_their_tables(spark, tmp_path):
     session.range(1_000_000).select(F.rand(1).alias("x")).write.parquet(f"{tmp_path}/raw_orders.parquet")
     Inputs(session, str(tmp_path))
     assert settings(session) == ["2", "8m", "16m"]
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.range(80).repartition(80).write.parquet(f"{tmp_path}/small")
+    spread_large_inputs(session, 300 * PARTITION_BYTES)
+    tasks = session.read.parquet(f"{tmp_path}/small").rdd.getNumPartitions()
+    assert tasks <= spark.sparkContext.defaultParallelism + 1
