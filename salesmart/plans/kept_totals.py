@@ -8,6 +8,8 @@ customers who lost one of them.
 Every table is stored as changes: a batch appends the rows it changes in a folder of its own, and
 of several rows for a key the newest batch's count. A batch repeated after a failure replaces what
 it had written; one that has finished is left as it is. Batches come in the order of their names.
+The totals, most of whose keys many batches change, are also stored whole every few batches, so that
+a batch need not read all changes since the first.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,11 +23,14 @@ from salesmart.functions.money import CENTS, ratio_to_cents
 from salesmart.functions.tiers import CLV_SEGMENT_BOUNDS, CLV_SEGMENT_LABELS
 from salesmart.operators import silver
 from salesmart.operators.dedup import LOAD_ORDER, rows_of_newest_file
+from salesmart.operators.key_filter import rows_of_keys
 from salesmart.operators.marts import CUSTOMER_FIELDS, priced
 from salesmart.plans.incremental import landing_days
 from salesmart.session import as_timestamp_col, storage_root
-from salesmart.sources.tables import path_exists
+from salesmart.sources.tables import file_system, path_exists
 
+#: Totals are stored whole after so many batches of changes.
+BATCHES_PER_COPY = 4
 VERSION = "_ingestion_timestamp timestamp, _source_file string"
 VALUE_COLUMNS = (
     "full_name", "email", "country_code", "lifetime_value", "total_orders",
@@ -50,10 +55,14 @@ class StoredChanges:
     def current(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The newest rows of each key, or of ``keys`` only, as of the batches ``before`` one."""
         rows = self.rows()
+        copied = [b for b in self._names(self._copies) if before is None or b < before]
+        if copied:
+            copy = self.spark.read.schema(rows.schema).parquet(f"{self._copies}/batch={copied[-1]}")
+            rows = rows.where(F.col("batch") > copied[-1]).unionByName(copy.withColumn("batch", F.lit(copied[-1])))
         if before is not None:
             rows = rows.where(F.col("batch") < before)
         if keys is not None:
-            rows = rows.join(keys.select(self.key), self.key, "left_semi")
+            rows = rows_of_keys(rows, keys, self.key)
         return rows_of_newest_file(rows, self.key, ("batch",)).drop("batch")
 
     def write(self, rows: DataFrame, batch: str) -> DataFrame:
@@ -62,20 +71,39 @@ class StoredChanges:
         rows.select(names).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
         return self.rows().where(F.col("batch") == batch).drop("batch")
 
-    def replace(self, incoming: DataFrame, batch: str) -> DataFrame:
-        """Store those keys of ``incoming`` that landed later than what is stored; returns them."""
-        stored = self.current(incoming, before=batch).groupBy(self.key).agg(F.max(F.struct(*LOAD_ORDER)).alias("_stored"))
+    def replace(self, incoming: DataFrame, landed: DataFrame, batch: str) -> tuple[DataFrame, DataFrame]:
+        """Store those keys of ``incoming`` that landed later than what is stored; returns them, and
+        the rows that they replace. ``landed`` holds the keys to look for, and maybe others."""
+        known = self.current(landed, before=batch).checkpoint()
+        stored = known.groupBy(self.key).agg(F.max(F.struct(*LOAD_ORDER)).alias("_stored"))
         newer = F.col("_stored").isNull() | (F.struct(*LOAD_ORDER) > F.col("_stored"))
-        return self.write(incoming.join(stored, self.key, "left").where(newer), batch)
+        fresh = self.write(incoming.join(stored, self.key, "left").where(newer), batch)
+        return fresh, known.join(fresh.select(self.key), self.key, "left_semi")
+
+    @property
+    def _copies(self) -> str:
+        return f"{self.path}-whole"
+
+    def _names(self, path: str) -> list[str]:
+        """The finished batches with a folder in ``path``, in order."""
+        fs, place = file_system(self.spark, path)
+        names = [f.getPath().getName() for f in fs.listStatus(place)] if fs.exists(place) else []
+        return sorted(n.removeprefix("batch=") for n in names if path_exists(self.spark, f"{path}/{n}/_SUCCESS"))
+
+    def copy_whole(self) -> None:
+        """Store the newest row of every key, if enough batches came since that was done last."""
+        copied = self._names(self._copies)
+        since = [b for b in self._names(self.path) if not copied or b > copied[-1]]
+        if len(since) >= BATCHES_PER_COPY:
+            self.current().write.mode("overwrite").parquet(f"{self._copies}/batch={since[-1]}")
 
     def finished(self, batch: str) -> bool:
         return path_exists(self.spark, f"{self.path}/batch={batch}/_SUCCESS")
 
 
-def signed(stored: StoredChanges, fresh: DataFrame, batch: str) -> DataFrame:
+def signed(fresh: DataFrame, replaced: DataFrame) -> DataFrame:
     """A batch's rows with ``sign`` 1, and with -1 those that they replace."""
-    old = stored.current(fresh, before=batch)
-    return fresh.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+    return fresh.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
 
 
 class KeptTable:
@@ -114,6 +142,7 @@ class KeptTable:
         changed = rows.withColumn("change", change).where("change is not null")
         time = F.when(F.col("change") == "same", F.col("was._gold_timestamp")).otherwise(as_timestamp_col(run_ts))
         self.stored.write(changed.withColumn("_gold_timestamp", time), batch)
+        self.stored.copy_whole()
 
     def report(self) -> DataFrame:
         """Keys added, changed and removed per batch."""
@@ -151,10 +180,10 @@ class CustomerValues:
         """Merge one batch of landed orders and contact details."""
         if self.values.stored.finished(batch):
             return
-        fresh = self.orders.replace(silver.silver_orders(orders), batch)
-        contacts = self.contacts.replace(silver.silver_customers(customers), batch)
+        fresh, replaced = self.orders.replace(silver.silver_orders(orders), orders, batch)
+        contacts, _ = self.contacts.replace(silver.silver_customers(customers), customers, batch)
         added, amount = F.col("sign") == 1, F.col("total_amount").cast(CENTS)
-        change = signed(self.orders, fresh, batch).groupBy("customer_id").agg(
+        change = signed(fresh, replaced).groupBy("customer_id").agg(
             F.sum("sign").alias("d_orders"),
             F.sum(F.when(added, amount).otherwise(-amount)).alias("d_revenue"),
             F.sum(F.when(amount.isNotNull(), F.col("sign"))).alias("d_amounts"),
@@ -189,7 +218,7 @@ class CustomerValues:
     def _dates(self, customers: DataFrame) -> DataFrame:
         """First and last order dates of some customers, from all stored orders."""
         ids = customers.select("customer_id")
-        ever = self.orders.rows().join(ids, "customer_id", "left_semi")
+        ever = rows_of_keys(self.orders.rows(), ids, "customer_id").select("order_id").checkpoint()
         return self.orders.current(ever).join(ids, "customer_id", "left_semi").groupBy("customer_id").agg(
             F.min("order_date").alias("first_left"), F.max("order_date").alias("last_left")
         )
@@ -229,9 +258,9 @@ class ProductTotals:
         lines = silver.silver_order_items(items).groupBy("order_id", "product_id", *LOAD_ORDER).agg(
             F.sum("quantity").alias("units"), F.count("quantity").alias("quantities")
         )
-        fresh = self.lines.replace(lines, batch)
-        catalogue = self.catalogue.replace(silver.silver_products(products), batch)
-        change = signed(self.lines, fresh, batch).groupBy("product_id").agg(
+        fresh, replaced = self.lines.replace(lines, items, batch)
+        catalogue, _ = self.catalogue.replace(silver.silver_products(products), products, batch)
+        change = signed(fresh, replaced).groupBy("product_id").agg(
             F.sum("sign").alias("d_orders"),
             F.sum(F.col("sign") * F.col("units")).alias("d_units"),
             F.sum(F.col("sign") * F.col("quantities")).alias("d_quantities"),

@@ -10,6 +10,7 @@ from salesmart.jobs import storage
 from salesmart.operators import marts, marts_sql, silver
 from salesmart.plans.kept_totals import CustomerValues, KeptTable, ProductTotals
 from tests.oracle import assert_same, duck
+from tests.test_plans import plan
 
 TEXT = {
     "orders": ("order_id", "customer_id", "product_id", "order_date", "total_amount", "status", "quantity"),
@@ -132,3 +133,17 @@ def test_jobs_equal_a_rebuild(spark, data_dir):
     con = duck(root)
     assert_same(storage.gold_customer_clv_incremental(spark, root, 400), con, marts_sql.GOLD_CUSTOMER_CLV_ORDER_GRAIN_SQL)
     assert_same(storage.product_totals_incremental(spark, root, 400), con, marts_sql.PRODUCT_TOTALS_SQL)
+
+
+def test_a_batch_reads_few_earlier_ones(spark, tmp_path):
+    path = f"{tmp_path}/totals"
+    totals = KeptTable(spark, path, "key", "n bigint, sums bigint", ("n",), ("sums",), "n")
+    for batch in range(1, 11):
+        rows = spark.createDataFrame([("a", batch, 1), (f"only in {batch}", 1, 1)], "key string, n bigint, sums bigint")
+        known = totals.before(rows, f"{batch:02}")
+        totals.merge(rows.join(known, "key", "left"), f"{batch:02}")
+    assert {r.key: r.n for r in totals.table().collect()} == {"a": 10} | {f"only in {b}": 1 for b in range(1, 11)}
+    assert "> 08)" in plan(totals.stored.current()).split("PartitionFilters: ")[1].split("]")[0]
+    assert totals.report().count() == 10
+    # A batch that is looked at again still sees only those before it.
+    assert [r.was.n for r in totals.before(rows, "06").collect()] == [5]
