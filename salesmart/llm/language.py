@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.blocks import slices
+
 DIMENSIONS = 512
 SEED = 7
 #: Letters are told apart by this many slots; slot 0 stands for all between words.
@@ -70,6 +72,18 @@ def bundle(triples: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return total
 
 
+def triples_by_language(batch: pa.RecordBatch) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The letter triples of all texts of each ``lang``, counted. A text's triples take more room
+    than the text, so those of few texts are held at once."""
+    counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    for rows in slices(batch, batch.schema.names.index("text"), SLICE):
+        found: dict[str, list] = {}
+        for text, lang in zip(rows["text"], rows["lang"].to_pylist()):
+            found.setdefault(lang, [counts[lang]] if lang in counts else []).append(triple_counts(text.as_py()))
+        counts |= {lang: _add(*map(np.concatenate, zip(*counted))) for lang, counted in found.items()}
+    return counts
+
+
 def learn_languages(docs: DataFrame) -> pd.DataFrame:
     """A prototype vector per language from ``text`` and ``lang`` of all rows where neither is
     null: one row of 512 numbers per distinct ``lang``. Tasks send sums per language, never texts.
@@ -78,11 +92,8 @@ def learn_languages(docs: DataFrame) -> pd.DataFrame:
     def sums(batches):
         found: dict[str, np.ndarray] = {}
         for batch in batches:
-            by_language: dict[str, list] = {}
-            for text, lang in zip(batch["text"], batch["lang"].to_pylist()):
-                by_language.setdefault(lang, []).append(triple_counts(text.as_py()))
-            for lang, counted in by_language.items():
-                found[lang] = found.get(lang, 0) + bundle(*_add(*map(np.concatenate, zip(*counted))))
+            for lang, counted in triples_by_language(batch).items():
+                found[lang] = found.get(lang, 0) + bundle(*counted)
         for lang, total in found.items():
             yield pa.RecordBatch.from_pydict({"lang": [lang] * DIMENSIONS, "at": np.arange(DIMENSIONS), "total": np.rint(total).astype(np.int64)})
 
@@ -114,9 +125,10 @@ def identify_languages(docs: DataFrame, languages: pd.DataFrame) -> DataFrame:
 
     def identify(batches):
         for batch in batches:
-            found = [judge(text.as_py()) for text in batch.column(at)]
-            more = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *more], [*batch.schema.names, "lang_pred", "score"])
+            for rows in slices(batch, at, SLICE):
+                found = [judge(text.as_py()) for text in rows.column(at)]
+                more = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *more], [*rows.schema.names, "lang_pred", "score"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
     return docs.mapInArrow(identify, ", ".join([*fields, "lang_pred string", "score double"]))

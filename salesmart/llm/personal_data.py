@@ -15,6 +15,8 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from salesmart.llm.blocks import slices
+
 KINDS = ("email", "ip", "card", "phone", "iban", "secret")
 
 #: Characters of an email address before its @.
@@ -36,6 +38,8 @@ KNOWN_SECRET = re.compile(
 NAMED_SECRET = re.compile(r"""(?i)(?:token|secret|passw(?:or)?d|pwd|(?:api|access|private|auth)[_ -]?key)["']?\s{0,3}[:=]\s{0,3}["']?([^\s"',;<>]{8,})""")
 #: Characters before a span in which a context word counts.
 NEAR = 40
+#: Bytes of text that are masked before their rows are passed on.
+SLICE = 1 << 20
 #: Scores: a proposal alone, what a context word adds, a checked span, and the least to keep.
 PROPOSED, CONTEXT, CHECKED, LEAST = 0.4, 0.3, 0.9, 0.6
 
@@ -162,9 +166,10 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     def masked(batches):
         for batch in batches:
-            texts = [None if (t := text.as_py()) is None else mask(t) for text in batch.column(at)]
-            columns = batch.columns
-            columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+            for rows in slices(batch, at, SLICE):
+                texts = [None if (t := text.as_py()) is None else mask(t) for text in rows.column(at)]
+                columns = rows.columns
+                columns[at] = pa.array(texts, pa.string())
+                yield pa.RecordBatch.from_arrays(columns, rows.schema.names)
 
     return docs.mapInArrow(masked, docs.schema)

@@ -26,7 +26,7 @@ MARK = "▁"
 PART = re.compile(" *[^ ]+| +")
 CUT = re.compile("(?<=[^ ]) ")
 #: Parts kept per worker, and the longest part that is kept.
-CACHE_PARTS, CACHE_CHARS = 400_000, 60
+CACHE_PARTS, CACHE_CHARS = 200_000, 60
 #: Characters of a text that are taken apart at once.
 SLICE = 1 << 20
 

@@ -1,8 +1,12 @@
 """Languages, personal data, web pages, vectors, and the pipeline of documents."""
 
+import random
+import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -42,6 +46,20 @@ def test_personal_data(spark):
     assert personal_data.find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_counting_letters_takes_little_memory():
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(string.ascii_lowercase, k=20_000)) for _ in range(300)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "lang": [f"l{k % 2}" for k in range(300)]})
+    language.triple_counts("first use builds the tables")
+    tracemalloc.start()
+    counts = language.triples_by_language(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # A text without spaces has as many triples as letters.
+    assert {lang: int(found[1].sum()) for lang, found in counts.items()} == {"l0": 150 * 20_000, "l1": 150 * 20_000}
+    assert peak < 40e6
+
+
 def test_pipeline_labels_documents_without_a_language(spark):
     rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "the dog and the cat", None), (4, "die Katze und der Hund", "en"), (5, "12 !", None)]
     kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
